@@ -38,7 +38,7 @@ def registrar_date(epoch: Column, zone: str) -> Column:
 
 def parse_grade_date(text: Column, formats: Sequence[str] = GRADE_DATE_FORMATS) -> Column:
     """The first format that reads the whole text as a real date; NULL if none does."""
-    return F.coalesce(*[F.try_to_date(text, F.lit(f)) for f in formats])
+    return F.coalesce(*[F.try_to_date(text, f) for f in formats])
 
 
 def normalize_grade_date(text: Column, formats: Sequence[str] = GRADE_DATE_FORMATS) -> Column:
@@ -48,4 +48,4 @@ def normalize_grade_date(text: Column, formats: Sequence[str] = GRADE_DATE_FORMA
 
 def registrar_date_to_date(text: Column) -> Column:
     """Inverse of :func:`registrar_date` for grouping by calendar month."""
-    return F.try_to_date(text, F.lit(REGISTRAR_DATE_FORMAT))
+    return F.try_to_date(text, REGISTRAR_DATE_FORMAT)

@@ -33,11 +33,14 @@ def classify_program(courses: DataFrame, letter_categories: Sequence[int],
 
 def scope_courses(courses: DataFrame, categories: Sequence[int], course_ids=None,
                   course_key: str | None = None) -> DataFrame:
-    """Courses in the listed categories, optionally limited to some ids or one course key."""
+    """Courses in the listed categories, optionally limited to chosen courses (a DataFrame
+    with an ``id`` column, or a predicate on ``courses``) or to one course key."""
     if not categories:
-        return courses.limit(0)
+        return courses.filter(F.lit(False))
     out = courses.filter(F.col("category").isin(list(categories)))
-    if course_ids is not None:
+    if isinstance(course_ids, DataFrame):
+        out = out.join(course_ids.select("id").distinct(), "id", "left_semi")
+    elif course_ids is not None:
         out = out.filter(course_ids)
     if course_key is not None:
         out = out.filter(F.col("idnumber") == F.lit(course_key))

@@ -109,16 +109,23 @@ def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, as_of: int, zone: str
     The latest outcome (greatest seq) per ledger id wins. A success stamps ``timeposted`` with
     ``as_of``; a failure clears it. ``timemodified`` is ``as_of`` as local wall-clock time.
     Rows without an outcome are unchanged; applying the same outcomes twice changes nothing.
+    An optional boolean ``reason_is_grade`` makes the row's own grade the reason (accepted
+    drops record the withdrawal text).
     """
-    last = outcomes.groupBy("sid").agg(
-        F.max_by(F.struct("poststatus", "reason"), F.struct("seq")).alias("_o")
+    by_grade = (F.col("reason_is_grade") if "reason_is_grade" in outcomes.columns
+                else F.lit(False))
+    last = outcomes.select("sid", "seq", "poststatus", "reason", by_grade.alias("_bg")).groupBy(
+        "sid").agg(
+        F.max_by(F.struct("poststatus", "reason", "_bg"), F.struct("seq")).alias("_o")
     ).select(F.col("sid").alias("_sid"), F.col("_o.poststatus").alias("_ps"),
-             F.col("_o.reason").alias("_reason"))
+             F.col("_o.reason").alias("_reason"), F.col("_o._bg").alias("_bg"))
     j = ledger.join(last, ledger["id"] == last["_sid"], "left")
     hit = F.col("_sid").isNotNull()
+    reason = F.when(F.coalesce(F.col("_bg"), F.lit(False)), F.col("grade")).otherwise(
+        F.col("_reason"))
     changed = {
         "poststatus": F.when(hit, F.col("_ps")).otherwise(F.col("poststatus")).cast("int"),
-        "reasonmodified": F.when(hit, F.col("_reason")).otherwise(F.col("reasonmodified")),
+        "reasonmodified": F.when(hit, reason).otherwise(F.col("reasonmodified")),
         "timeposted": F.when(hit, F.when(F.col("_ps") == 1, F.lit(as_of).cast("bigint")))
         .otherwise(F.col("timeposted")),
         "timemodified": F.when(hit, local_wallclock(as_of, zone)).otherwise(F.col("timemodified")),

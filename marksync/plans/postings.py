@@ -130,14 +130,17 @@ def sync_pass_program(spark: SparkSession, tables_dir: str, cfg: Config = DEFAUL
     return run_sync(_tables(spark, tables_dir), cfg, PASS, new_run_dir(spark, "sync_pass"))
 
 
-def plan_course_postings(t: Tables, cfg: Config, course_ids: Column) -> DataFrame:
-    """On-demand posting for the courses selected by ``course_ids`` (a predicate on
-    ``courses``), routed by program, over all time and with the real course key."""
+def plan_course_postings(t: Tables, cfg: Config, chosen: DataFrame) -> DataFrame:
+    """On-demand posting for the chosen courses (a DataFrame with an ``id`` column), routed
+    by program, over all time and with the real course key. A course in both category lists
+    is a letter course, so it is left out of the pass branch."""
     cfg = cfg.all_time()
-    letter_cats = list(cfg.letter_categories)
-    letter = P.letter_postings(t, cfg, course_ids).withColumn("program", F.lit(LETTER))
-    pass_only = course_ids & ~F.col("category").isin(letter_cats) if letter_cats else course_ids
-    passed = P.pass_postings(t, cfg, pass_only).withColumn("program", F.lit(PASS))
+    letter = P.letter_postings(t, cfg, chosen).withColumn("program", F.lit(LETTER))
+    letter_ids = t.courses.filter(
+        F.col("category").isin(list(cfg.letter_categories)) if cfg.letter_categories
+        else F.lit(False)).select("id")
+    pass_chosen = chosen.select("id").join(letter_ids, "id", "left_anti")
+    passed = P.pass_postings(t, cfg, pass_chosen).withColumn("program", F.lit(PASS))
     both = letter.select(*P.WIDE_COLUMNS, "program").unionByName(
         passed.select(*P.WIDE_COLUMNS, "program"))
     p = _with_resolution(both, t.registrar_replies, cfg).withColumn(
@@ -151,11 +154,11 @@ def plan_course_postings(t: Tables, cfg: Config, course_ids: Column) -> DataFram
     )
 
 
-def post_course_grades(spark: SparkSession, tables_dir: str, course_ids: Column,
+def post_course_grades(spark: SparkSession, tables_dir: str, chosen: DataFrame,
                        cfg: Config = DEFAULT) -> DataFrame:
     """On-demand posting for chosen courses; the plan is written before any send."""
     out = new_run_dir(spark, "post_course_grades")
-    return write_table(plan_course_postings(_tables(spark, tables_dir), cfg, course_ids),
+    return write_table(plan_course_postings(_tables(spark, tables_dir), cfg, chosen),
                        f"{out}/plan")
 
 
