@@ -13,12 +13,9 @@ from pyspark.sql import functions as F
 
 from marksync.config import GRADE_DATE_FORMATS, REGISTRAR_DATE_FORMAT
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-
-
 def epoch_to_utc_ntz(epoch: Column) -> Column:
     """Epoch seconds as a UTC wall-clock ``timestamp_ntz``."""
-    return F.timestamp_add("SECOND", epoch, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", epoch, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
 
 
 def epoch_to_local(epoch: Column, zone: str) -> Column:

@@ -11,23 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-REPLY_SCHEMA = T.StructType.fromDDL(
-    "createOrUpdateStudentFinalGradeResult struct<status:string, responseCode:string>, "
-    "SRSException struct<errorCode:string, message:string>, "
-    "dropStudentFromSectionResult string, "
-    "updateCourseResult struct<responseCode:string>, "
-    "searchCourseResult struct<courseProfiles:struct<courseProfile:string>>, "
-    "courseSectionProfiles struct<courseSectionProfile:string>, "
-    "SearchCourseSectionProfileResult "
-    "struct<courseSectionProfiles:struct<courseSectionProfile:string>>"
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(k, v) for k, v in fields.items()])
+
+
+_S = T.StringType()
+
+# Every reply shape read by the jobs; fields that may be an object or an array stay raw text.
+REPLY_SCHEMA = _struct(
+    createOrUpdateStudentFinalGradeResult=_struct(status=_S, responseCode=_S),
+    SRSException=_struct(errorCode=_S, message=_S),
+    dropStudentFromSectionResult=_S,
+    updateCourseResult=_struct(responseCode=_S),
+    searchCourseResult=_struct(courseProfiles=_struct(courseProfile=_S)),
+    courseSectionProfiles=_struct(courseSectionProfile=_S),
+    SearchCourseSectionProfileResult=_struct(
+        courseSectionProfiles=_struct(courseSectionProfile=_S)),
 )
 
 SECTION_PROFILES = T.ArrayType(
-    T.StructType.fromDDL("objectId string, associatedCourse struct<courseNumber:string>")
-)
+    _struct(objectId=_S, associatedCourse=_struct(courseNumber=_S)))
 COURSE_PROFILES = T.ArrayType(
-    T.StructType.fromDDL("courseNumber string, applicability string, objectStatusCode string")
-)
+    _struct(courseNumber=_S, applicability=_S, objectStatusCode=_S))
 
 
 def readable(response: Column) -> Column:

@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_YES = F.lit("Yes")
+YES = "Yes"
 
 
 def _s(c: Column) -> Column:
@@ -18,10 +18,10 @@ def grade_request(completion_date: Column, object_id: Column, person_number: Col
     """Final-grade upsert: all values strings, NULL written as JSON null."""
     grade_detail = F.struct(
         _s(completion_date).alias("completionDate"),
-        _YES.alias("isInstructorApproved"),
-        _YES.alias("isProgramApproved"),
-        _YES.alias("isRegistrarApproved"),
-        _YES.alias("isCertificateRequirementsMet"),
+        F.lit(YES).alias("isInstructorApproved"),
+        F.lit(YES).alias("isProgramApproved"),
+        F.lit(YES).alias("isRegistrarApproved"),
+        F.lit(YES).alias("isCertificateRequirementsMet"),
         F.struct(F.struct(_s(object_id).alias("objectId")).alias("courseSectionProfile"))
         .alias("gradingSheet"),
         F.struct(_s(person_number).alias("personNumber")).alias("student"),

@@ -149,7 +149,12 @@ def resolve_section_ids(candidates: DataFrame, sections: DataFrame,
         F.min_by("object_id", F.when(matched, F.col("pos"))).alias("csobjectid"),
         F.max(F.coalesce(matched, F.lit(False))).alias("_any_match"),
     )
-    return sections.join(per_section, ["coursenumber", "sectionnumber"], "left").select(
+    # NULL-safe: a search for a section with no code is still one searched section.
+    ps = per_section.select(F.col("coursenumber").alias("_cn"),
+                            F.col("sectionnumber").alias("_sn"), "csobjectid", "_any_match")
+    on = sections["coursenumber"].eqNullSafe(ps["_cn"]) & \
+        sections["sectionnumber"].eqNullSafe(ps["_sn"])
+    return sections.join(ps, on, "left").select(
         "coursenumber", "sectionnumber",
         F.when(F.col("_any_match"), F.col("csobjectid")).alias("csobjectid"),
         F.when(F.col("_any_match"), F.lit(RESOLVED))

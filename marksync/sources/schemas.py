@@ -11,8 +11,20 @@ from pyspark.sql import types as T
 DEC = T.DecimalType(10, 5)
 
 
-def _schema(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+_TYPES = {
+    "bigint": T.LongType(), "int": T.IntegerType(), "string": T.StringType(),
+    "double": T.DoubleType(), "boolean": T.BooleanType(), "timestamp_ntz": T.TimestampNTZType(),
+    "decimal(10,5)": DEC,
+}
+
+
+def _schema(columns: str) -> T.StructType:
+    """A flat schema from ``name type, ...`` (the column types used by the input tables)."""
+    fields = []
+    for part in columns.split(", "):
+        name, type_name = part.strip().split(" ", 1)
+        fields.append(T.StructField(name, _TYPES[type_name.strip()]))
+    return T.StructType(fields)
 
 
 SCHEMAS: dict[str, T.StructType] = {
