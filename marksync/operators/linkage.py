@@ -119,17 +119,24 @@ def legacy_mismatches(ledger: DataFrame, legacy: DataFrame, enrolments: DataFram
 def match_students_by_email(legacy: DataFrame, learners: DataFrame) -> DataFrame:
     """Registrar students whose email begins with a legacy email (equality included).
 
-    Each directory email is expanded into its prefixes (as many rows as it has characters),
-    which turns the begin-with search into an equi-join on the prefix.
+    Each directory email is expanded into its prefixes of the lengths that probes have, which
+    turns the begin-with search into an equi-join on the prefix: every output pair is made
+    exactly once and no pair is formed that the test would reject. The distinct probe
+    lengths are a handful of small numbers (bounded by the longest email).
     """
     probes = legacy.select(email_key(F.col("email")).alias("probe_email")).filter(
         F.col("probe_email") != ""
     ).distinct()
+    lengths = sorted(r[0] for r in probes.select(F.length("probe_email")).distinct().collect())
     directory = learners.filter(
         F.col("x_number").isNotNull() & F.col("email").isNotNull() & (F.col("email") != "")
     ).select(F.col("id").alias("userid"), "x_number", F.lower(F.col("email")).alias("email"))
+    if not lengths:
+        return directory.select(F.col("email").alias("probe_email"), "userid", "x_number",
+                                "email").filter(F.lit(False))
+    wanted = F.array(*[F.lit(n) for n in lengths])
     prefixes = directory.select(
-        "*", F.explode(F.sequence(F.lit(1), F.length("email"))).alias("_len")
+        "*", F.explode(F.filter(wanted, lambda n: n <= F.length("email"))).alias("_len")
     ).select("userid", "x_number", "email",
              F.substring(F.col("email"), F.lit(1), F.col("_len")).alias("probe_email"))
     return prefixes.join(probes, "probe_email").select(

@@ -141,8 +141,10 @@ def pass_rate_by_course(pass_fail: DataFrame) -> DataFrame:
     ).withColumn("pass_rate", F.col("passed") / F.col("learners"))
 
 
-# Rank error of percentile_approx is about n / accuracy; 100000 keeps it far below 1% of n.
-QUANTILE_ACCURACY = 100000
+# Rank error of percentile_approx is at most n / accuracy; 1000 keeps it at a tenth of 1% of
+# n while each per-group sketch stays a few hundred entries, so a course or kind holding a
+# third of all rows still aggregates in bounded memory (sketches merge map-side).
+QUANTILE_ACCURACY = 1000
 
 
 def approx_total_quantiles(totals: DataFrame) -> DataFrame:
