@@ -23,26 +23,30 @@ def _bands(letters: DataFrame) -> Column:
 
 
 def effective_scale(courses: DataFrame, letters: DataFrame) -> DataFrame:
-    """Per course: its own letters if it has any, else the site scale (context 1)."""
-    own = letters.groupBy("contextid").agg(_bands(letters).alias("own_bands"))
-    # The site scale aggregates to at most one row, so broadcasting it is bounded.
-    site = (
-        letters.filter(F.col("contextid") == SITE_CONTEXT)
-        .groupBy(F.lit(SITE_CONTEXT).alias("_site"))
-        .agg(_bands(letters).alias("site_bands"))
-    )
-    out = (
-        courses.select(F.col("id").alias("courseid"), "contextid")
-        .join(own, "contextid", "left")
-        .withColumn("_site", F.lit(SITE_CONTEXT))
-        .join(F.broadcast(site), "_site", "left")
+    """Per course: its own letters if it has any, else the site scale (context 1).
+
+    Bands are grouped once per context (a scale is a short list), then each course is joined
+    to its own context's bands and, when it has none, to the site context's bands: both are
+    equi-joins on a context id. Whether the site scale exists is one number, read once.
+    """
+    bands = letters.groupBy("contextid").agg(_bands(letters).alias("bands"))
+    has_site = letters.filter(F.col("contextid") == SITE_CONTEXT).limit(1).count() > 0
+    own = courses.select(F.col("id").alias("courseid"), "contextid").join(
+        bands.select("contextid", F.col("bands").alias("own_bands")), "contextid", "left")
+    chosen = own.withColumn(
+        "scale_context",
+        F.when(F.col("own_bands").isNotNull(), F.col("contextid"))
+        .otherwise(F.lit(SITE_CONTEXT).cast("bigint")),
     )
+    site = bands.filter(F.col("contextid") == SITE_CONTEXT).select(
+        F.col("contextid").alias("scale_context"), F.col("bands").alias("site_bands"))
+    out = chosen.join(site, "scale_context", "left")
     empty = F.array().cast("array<struct<lowerboundary:decimal(10,5),letter:string>>")
     return out.select(
         "courseid",
         F.when(F.col("own_bands").isNotNull(), "course").otherwise("site").alias("source"),
         F.coalesce("own_bands", "site_bands", empty).alias("bands"),
-        F.col("site_bands").isNotNull().alias("has_site_scale"),
+        F.lit(has_site).alias("has_site_scale"),
     )
 
 
