@@ -78,10 +78,16 @@ def _body(finaldate="finaldate") -> Column:
                          F.col("finallettergrade"))
 
 
-def plan_sync(postings: DataFrame, replies: DataFrame, cfg: Config) -> DataFrame:
-    """One row per posting ('request' with a numbered body, or 'held' with a reason), plus one
-    'course_update' row per course with an unlisted section, asking to make it Public."""
-    p = _with_resolution(postings, replies, cfg).withColumn("held_reason", _held_reason(True))
+def resolve_postings(postings: DataFrame, replies: DataFrame, cfg: Config) -> DataFrame:
+    """Postings with their section's registrar id, resolution and, if they cannot be sent,
+    the first reason that applies."""
+    return _with_resolution(postings, replies, cfg).withColumn("held_reason", _held_reason(True))
+
+
+def plan_resolved(p: DataFrame) -> DataFrame:
+    """One row per resolved posting ('request' with a numbered body, or 'held' with a
+    reason), plus one 'course_update' row per course with an unlisted section, asking to
+    make it Public."""
     requests = number_within(
         p.filter(F.col("held_reason").isNull()), ["coursenumber", "sectionnumber"],
         [F.col("x_number").asc_nulls_first(), F.col("uniqer").asc_nulls_last(),
@@ -110,14 +116,25 @@ def plan_sync(postings: DataFrame, replies: DataFrame, cfg: Config) -> DataFrame
     return requests.unionByName(held).unionByName(updates)
 
 
+def plan_sync(postings: DataFrame, replies: DataFrame, cfg: Config) -> DataFrame:
+    """The whole plan of a scheduled run, as one lazy DataFrame."""
+    return plan_resolved(resolve_postings(postings, replies, cfg))
+
+
 def run_sync(t: Tables, cfg: Config, program: str, out_dir: str) -> DataFrame:
-    """Scheduled run of one program: writes ``outbox`` (requests and course updates) and
-    ``held`` under ``out_dir`` before anything is sent, and returns both."""
+    """Scheduled run of one program. The resolved postings are stored first (the plan's three
+    parts all read them, so they are derived once), then the plan under ``out_dir/plan``, one
+    folder per outcome: ``outcome=request`` and ``outcome=course_update`` are the outbox,
+    ``outcome=held`` the held rows with their reasons. Nothing is sent before both exist."""
     postings = P.letter_postings(t, cfg) if program == LETTER else P.pass_postings(t, cfg)
-    plan = write_table(plan_sync(postings, t.registrar_replies, cfg), f"{out_dir}/plan")
-    write_table(plan.filter(F.col("outcome") != HELD), f"{out_dir}/outbox")
-    write_table(plan.filter(F.col("outcome") == HELD), f"{out_dir}/held")
-    return plan
+    resolved = write_table(resolve_postings(postings, t.registrar_replies, cfg),
+                           f"{out_dir}/postings")
+    return write_table(plan_resolved(resolved), f"{out_dir}/plan", partition_by=("outcome",))
+
+
+def outbox_of(plan: DataFrame) -> DataFrame:
+    """The requests and course updates of a stored plan."""
+    return plan.filter(F.col("outcome") != HELD)
 
 
 def sync_letter_program(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
@@ -188,9 +205,3 @@ def ledger_reconciliation(spark: SparkSession, tables_dir: str, cfg: Config = DE
     derived = P.letter_postings(t, c).select(*P.WIDE_COLUMNS).unionByName(
         P.pass_postings(t, c).select(*P.WIDE_COLUMNS))
     return R.ledger_reconciliation(derived, t.ledger)
-
-
-def classify_courses(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
-    courses = _tables(spark, tables_dir).courses
-    return courses.select("id", "category", program_of(
-        F.col("category"), cfg.letter_categories, cfg.pass_categories).alias("program"))

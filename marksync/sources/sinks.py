@@ -9,11 +9,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+def write_table(df: DataFrame, path: str, fmt: str = "parquet",
+                partition_by: tuple[str, ...] = ()) -> DataFrame:
     """Writes ``df`` to ``path`` (replacing a previous attempt of the same step) and returns
-    the stored table."""
-    df.write.mode("overwrite").format(fmt).save(path)
-    return df.sparkSession.read.format(fmt).schema(df.schema).load(path)
+    the stored table with the columns in the order of ``df``. ``partition_by`` stores one
+    folder per value (``<column>=<value>``), so readers of one part skip the others."""
+    writer = df.write.mode("overwrite").format(fmt)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.save(path)
+    return df.sparkSession.read.format(fmt).schema(df.schema).load(path).select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
