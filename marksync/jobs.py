@@ -31,6 +31,7 @@ JOBS: dict[str, Job] = {
     "sections_to_post": postings.sections_to_post,
     "number_postings": postings.number_postings,
     "letter_distribution": postings.letter_distribution,
+    "conflicting_postings": postings.conflicting_postings,
     "approx_distinct_completers": postings.approx_distinct_completers,
     "ledger_reconciliation": postings.ledger_reconciliation,
     "load_tables": validate.load_tables,

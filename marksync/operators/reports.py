@@ -83,6 +83,17 @@ def number_postings(postings: DataFrame) -> DataFrame:
                     "finallettergrade", "finaldate")
 
 
+def conflicting_postings(postings: DataFrame) -> DataFrame:
+    """Learners with more than one posting in one section, which would send the registrar two
+    grades: typically the assignment and quiz branches keyed on different grades. Groups are
+    per learner and section, so each is a handful of rows."""
+    return postings.groupBy("coursenumber", "sectionnumber", "x_number").agg(
+        F.count(F.lit(1)).alias("postings"),
+        F.sort_array(F.collect_set("finallettergrade")).alias("letters"),
+        F.sort_array(F.collect_set("uniqer")).alias("record_keys"),
+    ).filter(F.col("postings") > 1).withColumn("letters_differ", F.size("letters") > 1)
+
+
 def letter_distribution(postings: DataFrame) -> DataFrame:
     """Letters per section and their share of the section's postings."""
     counts = postings.groupBy("coursenumber", "sectionnumber", "finallettergrade").agg(

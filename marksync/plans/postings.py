@@ -19,7 +19,7 @@ from marksync.functions.numbering import number_within
 from marksync.functions.requests import course_update_request, grade_request
 from marksync.operators import postings as P
 from marksync.operators import reports as R
-from marksync.operators.eligibility import LETTER, PASS, program_of
+from marksync.operators.eligibility import LETTER, PASS
 from marksync.operators.replies import NO_EXACT_MATCH, UNLISTED, section_resolutions
 from marksync.session import new_run_dir
 from marksync.sources.sinks import write_table
@@ -188,6 +188,11 @@ def number_postings(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT)
     return R.number_postings(P.letter_postings(_tables(spark, tables_dir), cfg))
 
 
+def conflicting_postings(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """Learners the scheduled letter run would post more than once in one section."""
+    return R.conflicting_postings(P.letter_postings(_tables(spark, tables_dir), cfg))
+
+
 def letter_distribution(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return R.letter_distribution(P.letter_postings(_tables(spark, tables_dir), cfg.all_time()))
 
