@@ -17,7 +17,7 @@ from marksync.config import (
     MESSAGE_ALREADY_GRADED, REASON_POSTED, REASON_POSTED_AGAIN, REASON_UNREADABLE,
 )
 from marksync.functions.replies import (
-    COURSE_PROFILES, SECTION_PROFILES, as_array, course_profile_text, integer_text,
+    SECTION_PROFILES, as_array, course_profile_text, integer_text,
     parse_reply, readable, section_profiles_text, strip_brackets,
 )
 
