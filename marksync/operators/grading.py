@@ -22,6 +22,11 @@ def _bands(letters: DataFrame) -> Column:
     return F.sort_array(F.collect_list(F.struct("lowerboundary", "letter")))
 
 
+def site_scale_exists(letters: DataFrame) -> bool:
+    """Whether the site scale (context 1) has any letter: one number, read once."""
+    return letters.filter(F.col("contextid") == SITE_CONTEXT).limit(1).count() > 0
+
+
 def effective_scale(courses: DataFrame, letters: DataFrame) -> DataFrame:
     """Per course: its own letters if it has any, else the site scale (context 1).
 
@@ -30,7 +35,7 @@ def effective_scale(courses: DataFrame, letters: DataFrame) -> DataFrame:
     equi-joins on a context id. Whether the site scale exists is one number, read once.
     """
     bands = letters.groupBy("contextid").agg(_bands(letters).alias("bands"))
-    has_site = letters.filter(F.col("contextid") == SITE_CONTEXT).limit(1).count() > 0
+    has_site = site_scale_exists(letters)
     own = courses.select(F.col("id").alias("courseid"), "contextid").join(
         bands.select("contextid", F.col("bands").alias("own_bands")), "contextid", "left")
     chosen = own.withColumn(

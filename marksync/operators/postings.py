@@ -26,9 +26,9 @@ from marksync.operators.eligibility import (
     enrolled_roster, letter_courses, letter_final, pass_courses, pass_final,
 )
 from marksync.operators.evidence import (
-    assignment_evidence, completed_pairs, course_totals, module_evidence, quiz_evidence,
+    assignment_evidence, course_totals, module_evidence, quiz_evidence,
 )
-from marksync.operators.grading import effective_scale, letter_of, reaches
+from marksync.operators.grading import effective_scale, letter_of, reaches, site_scale_exists
 from marksync.sources.schemas import POSTING_COLUMNS
 
 BRANCH_ASSIGNMENT = 0
@@ -76,112 +76,143 @@ def _shape(rows: DataFrame, name: Column, grade_in_key: Column, letter: Column,
     )
 
 
-def _letter_course_scales(t, cfg: Config, course_ids) -> tuple[DataFrame, DataFrame]:
-    courses = letter_courses(t.courses, cfg, course_ids)
-    scales = effective_scale(courses, t.grade_letters)
-    dims = courses.select(F.col("id").alias("courseid"), "idnumber",
-                          F.col("category_name").alias("cat_name"))
-    return dims, scales
+def letter_evidence(t, cfg: Config) -> DataFrame:
+    """Evidence of both letter branches as one table, one row per piece of evidence:
 
+    * branch 0: a latest submitted final assignment, dated by the submission;
+    * branch 1: a non-negative final-quiz grade with each finished attempt (or none), dated
+      by the attempt, else by the grade; its grade goes into the record key.
 
-def assignment_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
-    """Letter postings evidenced by a latest submitted final assignment.
-
-    Learners must be undeleted, hold a registrar enrolment and a platform enrolment by the
-    registrar method, and have a settled course completion. The course total must be
-    present and non-negative, and the site scale must exist.
+    ``recent_a``/``recent_b`` are the times the look-back tests for the branch (the course
+    total's time is added for branch 0 once totals are joined).
     """
-    courses, scales = _letter_course_scales(t, cfg, course_ids)
-    evidence = assignment_evidence(t.attempts, t.grade_items).filter(
+    assign = assignment_evidence(t.attempts, t.grade_items).filter(
         letter_final(F.col("activityname"), cfg)
-    ).select("courseid", "userid", F.col("evidence_epoch").alias("sub_time"))
-    totals = course_totals(t.grade_items, t.grade_grades).filter(
-        F.col("total").isNotNull() & (F.col("total") >= 0)
+    ).select(
+        "courseid", "userid", F.lit(BRANCH_ASSIGNMENT).alias("branch"),
+        F.col("evidence_epoch"), F.col("evidence_epoch").alias("recent_a"),
+        F.lit(None).cast("bigint").alias("recent_b"),
+        F.lit(None).cast("decimal(10,5)").alias("key_grade"),
     )
-    roster = enrolled_roster(t.enrolments, t.learners, cfg.registrar_method).filter(
-        F.col("has_sis")
-    ).select("courseid", "userid", "x_number")
-    undeleted = t.learners.filter(F.col("deleted") == 0).select(F.col("id").alias("userid"))
-    completed = completed_pairs(t.completions, settled_only=True)
-    rows = (
-        evidence.join(courses, "courseid")
-        .join(totals, ["courseid", "userid"])
-        .join(roster, ["courseid", "userid"])
-        .join(undeleted, "userid", "left_semi")
-        .join(completed, ["courseid", "userid"], "left_semi")
-        .filter(changed_since(cfg.letter_cutoff, F.col("sub_time"), F.col("total_time")))
-        .join(scales.filter(F.col("has_site_scale")).select("courseid", "bands"), "courseid")
-    )
-    shaped = _shape(
-        rows, F.col("cat_name"), F.col("total"),
-        letter_of(F.col("total"), F.col("total_max"), F.col("bands")),
-        F.col("sub_time"), BRANCH_ASSIGNMENT, cfg.zone,
-    )
-    return dedupe_postings(
-        shaped, ["coursenumber", "sectionnumber", "x_number", "finallettergrade"],
-        ["evidence_epoch", "uniqer", "finaldate", "courseid"],
+    quiz = quiz_evidence(t.grade_items, t.grade_grades, t.attempts).filter(
+        letter_final(F.col("activityname"), cfg)
+        & F.col("item_grade").isNotNull() & (F.col("item_grade") >= 0)
+    ).select(
+        "courseid", "userid", F.lit(BRANCH_QUIZ).alias("branch"), "evidence_epoch",
+        F.col("timefinish").alias("recent_a"), F.col("item_time").alias("recent_b"),
+        F.col("item_grade").alias("key_grade"),
     )
+    return assign.unionByName(quiz)
 
 
-def quiz_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
-    """Letter postings evidenced by a non-negative final quiz grade, dated by the finished
-    attempt or else the quiz grade. The learner needs a platform id number, a registrar
-    enrolment and a course completion; no platform enrolment method is required."""
-    courses, scales = _letter_course_scales(t, cfg, course_ids)
-    evidence = quiz_evidence(t.grade_items, t.grade_grades, t.attempts).filter(
-        letter_final(F.col("activityname"), cfg)
-        & F.col("item_grade").isNotNull() & (F.col("item_grade") >= 0)
-    ).select("courseid", "userid", "item_grade", "item_time", "timefinish", "evidence_epoch")
+def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BRANCH_QUIZ)
+                ) -> DataFrame:
+    """Both letter branches through one join plan, each row kept under its branch's rules.
+
+    The evidence of the two branches is unioned first, so the course totals, the roster,
+    the learners, the completions and the scales are each read and joined once, and every
+    join is keyed by (course, learner) or by course. Rules per branch:
+
+    * assignment: a platform enrolment by the registrar method, a settled course completion
+      (no pending re-aggregation), a site scale, evidence or total newer than the cutoff;
+    * quiz: a non-empty platform id number, a course completion, attempt or quiz grade
+      newer than the cutoff.
+
+    Both need a registrar enrolment, a student number, an undeleted account and a
+    non-negative course total.
+    """
+    courses = letter_courses(t.courses, cfg, course_ids)
+    scales = effective_scale(courses, t.grade_letters)
+    has_site = site_scale_exists(t.grade_letters)
+    dims = courses.select(F.col("id").alias("courseid"), "idnumber",
+                          F.col("category_name").alias("cat_name"))
+    evidence = letter_evidence(t, cfg).filter(F.col("branch").isin(list(branches)))
     totals = course_totals(t.grade_items, t.grade_grades).filter(
         F.col("total").isNotNull() & (F.col("total") >= 0)
-    )
+    ).select("courseid", "userid", "total", "total_max", "total_time")
     roster = enrolled_roster(t.enrolments, t.learners, cfg.registrar_method).select(
-        "courseid", "userid", "x_number"
+        "courseid", "userid", "x_number", "has_sis")
+    accounts = t.learners.filter(F.col("deleted") == 0).select(
+        F.col("id").alias("userid"),
+        (F.col("idnumber").isNotNull() & (F.col("idnumber") != "")).alias("has_idnumber"))
+    completed = t.completions.filter(
+        (F.col("kind") == "course") & F.col("timecompleted").isNotNull()
+    ).groupBy("courseid", "userid").agg(
+        F.max(F.coalesce(F.col("reaggregate") == 0, F.lit(False))).alias("settled"))
+    cutoff = cfg.letter_cutoff
+    is_assignment = F.col("branch") == BRANCH_ASSIGNMENT
+    rules = F.when(
+        is_assignment,
+        F.col("has_sis") & F.col("settled") & F.lit(has_site)
+        & changed_since(cutoff, F.col("recent_a"), F.col("total_time")),
+    ).otherwise(
+        F.col("has_idnumber") & changed_since(cutoff, F.col("recent_a"), F.col("recent_b"))
     )
-    ok = t.learners.filter(
-        (F.col("deleted") == 0) & F.col("idnumber").isNotNull() & (F.col("idnumber") != "")
-    ).select(F.col("id").alias("userid"))
-    completed = completed_pairs(t.completions, settled_only=False)
     rows = (
-        evidence.join(courses, "courseid")
-        .filter(changed_since(cfg.letter_cutoff, F.col("timefinish"), F.col("item_time")))
+        evidence.join(dims, "courseid")
         .join(totals, ["courseid", "userid"])
         .join(roster, ["courseid", "userid"])
-        .join(ok, "userid", "left_semi")
-        .join(completed, ["courseid", "userid"], "left_semi")
+        .join(accounts, "userid")
+        .join(completed, ["courseid", "userid"])
+        .filter(rules)
         .join(scales.select("courseid", "bands"), "courseid")
     )
-    shaped = _shape(
-        rows, F.col("cat_name"), F.col("item_grade"),
-        letter_of(F.col("total"), F.col("total_max"), F.col("bands")),
-        F.col("evidence_epoch"), BRANCH_QUIZ, cfg.zone,
+    grade_in_key = F.when(is_assignment, F.col("total")).otherwise(F.col("key_grade"))
+    shaped = rows.select(
+        record_key(F.col("idnumber"), F.col("x_number"), grade_in_key).alias("uniqer"),
+        F.col("cat_name").alias("name"),
+        course_number(F.col("idnumber")).alias("coursenumber"),
+        section_number(F.col("idnumber")).alias("sectionnumber"),
+        "x_number",
+        letter_of(F.col("total"), F.col("total_max"), F.col("bands")).alias("finallettergrade"),
+        registrar_date(F.col("evidence_epoch"), cfg.zone).alias("finaldate"),
+        "courseid", "idnumber", "evidence_epoch", "branch",
     )
     return dedupe_postings(
-        shaped, ["coursenumber", "sectionnumber", "x_number", "finallettergrade"],
+        shaped, ["branch", "coursenumber", "sectionnumber", "x_number", "finallettergrade"],
         ["evidence_epoch", "uniqer", "finaldate", "courseid"],
     )
 
 
+def assignment_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
+    """Letter postings evidenced by a latest submitted final assignment."""
+    return letter_rows(t, cfg, course_ids, branches=(BRANCH_ASSIGNMENT,))
+
+
+def quiz_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
+    """Letter postings evidenced by a non-negative final quiz grade."""
+    return letter_rows(t, cfg, course_ids, branches=(BRANCH_QUIZ,))
+
+
 def merge_letter_branches(assignment: DataFrame, quiz: DataFrame) -> DataFrame:
+    """:func:`merge_branch_rows` over the rows of the two branches given apart."""
+    return merge_branch_rows(
+        assignment.select(*WIDE_COLUMNS).unionByName(quiz.select(*WIDE_COLUMNS)))
+
+
+def merge_branch_rows(both: DataFrame) -> DataFrame:
     """Distinct union of the two letter branches, then one row per non-NULL record key: the
-    quiz row beats the assignment row, then the latest evidence. Rows with a NULL key are all
-    kept (distinct)."""
-    both = assignment.select(*WIDE_COLUMNS).unionByName(quiz.select(*WIDE_COLUMNS))
-    keyed = both.filter(F.col("uniqer").isNotNull()).groupBy("uniqer").agg(
+    quiz row beats the assignment row, then the latest evidence. Rows with a NULL record key
+    are kept once each.
+
+    One aggregation does both: the grouping key is the record key, plus every posting column
+    when the record key is NULL (so those rows only merge with exact repeats).
+    """
+    no_key = F.col("uniqer").isNull()
+    key = [F.col("uniqer")] + [F.when(no_key, F.col(c)).alias(f"_k_{c}")
+                               for c in POSTING_COLUMNS if c != "uniqer"]
+    return both.groupBy(*key).agg(
         F.max_by(
             F.struct(*WIDE_COLUMNS),
             F.struct("branch", "evidence_epoch", "finallettergrade", "finaldate", "courseid"),
         ).alias("_p")
     ).select("_p.*")
-    unkeyed = both.filter(F.col("uniqer").isNull()).dropDuplicates(list(POSTING_COLUMNS))
-    return keyed.unionByName(unkeyed)
 
 
 def letter_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
-    """The letter program's postings (wide shape)."""
-    return merge_letter_branches(
-        assignment_postings(t, cfg, course_ids), quiz_postings(t, cfg, course_ids)
-    )
+    """The letter program's postings (wide shape): both branches from one join plan, then
+    merged by record key."""
+    return merge_branch_rows(letter_rows(t, cfg, course_ids))
 
 
 def pass_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
