@@ -6,8 +6,10 @@ Three branches derive postings, each with its own eligibility rules:
 * letter program, evidenced by a final quiz grade (attempts optional);
 * pass program, a Pass when the final item and the course total both reach the threshold.
 
-Each branch is one join plan rooted at the grade table, then reduced to one row per posting key
-with ``max_by`` (partially aggregated map-side, so a hot course never gathers in one task).
+The two letter branches share one join plan: their evidence is unioned first and each row is
+then held to its own branch's rules, so totals, roster, completions and scales are read and
+joined once. Rows are reduced to one per posting key with ``max_by`` (partially aggregated
+map-side, so a hot course never gathers in one task).
 Rows carry a few working columns (``courseid``, ``idnumber``, ``evidence_epoch``, ``branch``)
 that the sync jobs need; :data:`POSTING_COLUMNS` is the public shape.
 """
