@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from marksync.config import REASON_SECTION_FETCHED
 from marksync.functions.dates import local_wallclock
+from marksync.functions.numbering import number_within
 from marksync.functions.text import contains_ci
 from marksync.sources.schemas import LEDGER_COLUMNS
 
@@ -103,6 +104,27 @@ def courses_to_restore(ledger: DataFrame) -> DataFrame:
                         "n_rows")
 
 
+# Worklist orders, all ascending, with the ledger id as the final tiebreak.
+WORKLIST_ORDERS: dict[str, tuple[str, ...]] = {
+    "backlog": ("coursenumber", "sectionnumber", "x_number"),
+    "legacy": ("lastname", "firstname", "email", "department", "legacy_coursenumber"),
+    "snapshot": ("coursenumber", "customsectionnumber"),
+    "restore": ("coursenumber",),
+}
+
+
+def order_worklist(df: DataFrame, kind: str, id_column: str = "id",
+                   name: str = "pos") -> DataFrame:
+    """``df`` plus ``name``: its position (from 1) in the worklist order of ``kind``.
+
+    The order is numbered with a range-partitioned two-pass numbering rather than a global
+    sort collected in one place, so a long worklist stays spread over the cluster.
+    """
+    order = [F.col(c).asc_nulls_first() for c in WORKLIST_ORDERS[kind]]
+    order.append(F.col(id_column).asc_nulls_first())
+    return number_within(df, [], order, name=name)
+
+
 def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, as_of: int, zone: str) -> DataFrame:
     """Writes classified outcomes (``sid``, ``seq``, ``poststatus``, ``reason``) onto the ledger.
 

@@ -140,3 +140,15 @@ def test_restores_only_accepted_courses(spark, mid_dir):
         F.col("undostatus") != F.col("_u"))
     to_restore = {r.coursenumber for r in L.courses_to_restore(t.ledger).collect()}
     assert {r.coursenumber for r in flipped.collect()} <= to_restore
+
+
+def test_backlog_worklist_order(spark, small_dir):
+    t = Tables(spark, small_dir)
+    rows = L.order_worklist(L.backlog_rows(t.ledger), "backlog").collect()
+    ordered = sorted(rows, key=lambda r: r.pos)
+    assert [r.pos for r in ordered] == list(range(1, len(rows) + 1))
+
+    def key(r):
+        return tuple((v is not None, v) for v in (r.coursenumber, r.sectionnumber, r.x_number,
+                                                  r.id))
+    assert [key(r) for r in ordered] == sorted(key(r) for r in rows)
