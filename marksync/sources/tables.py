@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,10 +84,7 @@ class Tables:
 
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle with some tables swapped for other DataFrames (e.g. a new ledger version)."""
-        other = Tables(self.spark, self.location, self.fmt)
-        for k, v in self.__dict__.items():
-            if k in SCHEMAS:
-                other.__dict__[k] = v
+        other = copy.copy(self)
         for k, v in frames.items():
             if k not in SCHEMAS:
                 raise KeyError(k)
