@@ -27,15 +27,18 @@ def site_scale_exists(letters: DataFrame) -> bool:
     return letters.filter(F.col("contextid") == SITE_CONTEXT).limit(1).count() > 0
 
 
-def effective_scale(courses: DataFrame, letters: DataFrame) -> DataFrame:
+def effective_scale(courses: DataFrame, letters: DataFrame,
+                    has_site: bool | None = None) -> DataFrame:
     """Per course: its own letters if it has any, else the site scale (context 1).
 
     Bands are grouped once per context (a scale is a short list), then each course is joined
     to its own context's bands and, when it has none, to the site context's bands: both are
-    equi-joins on a context id. Whether the site scale exists is one number, read once.
+    equi-joins on a context id. Whether the site scale exists is one number, read once (or
+    passed in by a caller that already knows it).
     """
     bands = letters.groupBy("contextid").agg(_bands(letters).alias("bands"))
-    has_site = site_scale_exists(letters)
+    if has_site is None:
+        has_site = site_scale_exists(letters)
     own = courses.select(F.col("id").alias("courseid"), "contextid").join(
         bands.select("contextid", F.col("bands").alias("own_bands")), "contextid", "left")
     chosen = own.withColumn(

@@ -124,8 +124,8 @@ def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BR
     non-negative course total.
     """
     courses = letter_courses(t.courses, cfg, course_ids)
-    scales = effective_scale(courses, t.grade_letters)
     has_site = site_scale_exists(t.grade_letters)
+    scales = effective_scale(courses, t.grade_letters, has_site)
     dims = courses.select(F.col("id").alias("courseid"), "idnumber",
                           F.col("category_name").alias("cat_name"))
     evidence = letter_evidence(t, cfg).filter(F.col("branch").isin(list(branches)))
