@@ -63,6 +63,7 @@ JOBS: dict[str, Job] = {
     "resolve_backlog": backlog.resolve_backlog,
     "drain_backlog": backlog.drain_backlog,
     "settle_backlog": backlog.settle_backlog,
+    "settle_preview": backlog.settle_preview,
     "audit_csv": backlog.audit_csv,
     "apply_outcomes": backlog.apply_outcomes,
     "repost_legacy": legacy.repost_legacy,

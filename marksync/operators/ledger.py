@@ -125,14 +125,16 @@ def order_worklist(df: DataFrame, kind: str, id_column: str = "id",
     return number_within(df, [], order, name=name)
 
 
-def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, as_of: int, zone: str) -> DataFrame:
+def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, as_of: int, zone: str,
+                   keep_before: bool = False) -> DataFrame:
     """Writes classified outcomes (``sid``, ``seq``, ``poststatus``, ``reason``) onto the ledger.
 
     The latest outcome (greatest seq) per ledger id wins. A success stamps ``timeposted`` with
     ``as_of``; a failure clears it. ``timemodified`` is ``as_of`` as local wall-clock time.
     Rows without an outcome are unchanged; applying the same outcomes twice changes nothing.
     An optional boolean ``reason_is_grade`` makes the row's own grade the reason (accepted
-    drops record the withdrawal text).
+    drops record the withdrawal text). ``keep_before`` adds the four changed columns' old
+    values with a ``_before`` suffix, for previews.
     """
     by_grade = (F.col("reason_is_grade") if "reason_is_grade" in outcomes.columns
                 else F.lit(False))
@@ -152,7 +154,10 @@ def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, as_of: int, zone: str
         .otherwise(F.col("timeposted")),
         "timemodified": F.when(hit, local_wallclock(as_of, zone)).otherwise(F.col("timemodified")),
     }
-    return j.select(*[changed.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS])
+    out = [changed.get(c, F.col(c)).alias(c) for c in LEDGER_COLUMNS]
+    if keep_before:
+        out += [F.col(c).alias(f"{c}_before") for c in changed]
+    return j.select(*out)
 
 
 def backfill_section_ids(ledger: DataFrame, resolved: DataFrame, as_of: int,

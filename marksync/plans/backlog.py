@@ -144,6 +144,29 @@ def settle_backlog(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT)
     return write_table(settled_backlog(t.ledger, t.registrar_replies, cfg), f"{out}/ledger")
 
 
+def preview_settlement(ledger: DataFrame, replies: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """The ledger rows settling would change, each with its status and reason before and
+    after: a dry run of the settle step that writes nothing, computed in the same single
+    pass over the ledger as the settlement itself."""
+    both = L.apply_outcomes(ledger, post_outcomes(replies), cfg.as_of, cfg.zone,
+                            keep_before=True)
+    same = F.lit(True)
+    for c in ("poststatus", "reasonmodified", "timeposted", "timemodified"):
+        same = same & F.col(c).eqNullSafe(F.col(f"{c}_before"))
+    return both.filter(~same).select(
+        "id", "x_number", "coursenumber", "sectionnumber", "grade",
+        F.col("poststatus_before"), F.col("poststatus").alias("poststatus_after"),
+        F.col("reasonmodified_before").alias("reason_before"),
+        F.col("reasonmodified").alias("reason_after"),
+    )
+
+
+def settle_preview(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """What settling the backlog's replies would change in the ledger, without writing."""
+    t = Tables(spark, tables_dir)
+    return preview_settlement(t.ledger, t.registrar_replies, cfg)
+
+
 def pending_queue(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return L.pending_queue(Tables(spark, tables_dir).ledger)
 
