@@ -78,7 +78,14 @@ def _shape(rows: DataFrame, name: Column, grade_in_key: Column, letter: Column,
     )
 
 
-def letter_evidence(t, cfg: Config) -> DataFrame:
+def program_items(items: DataFrame, courses: DataFrame) -> DataFrame:
+    """Grade items of the program's courses only, so the gradebook joins below carry no
+    grade of another program's course. The item table is a dimension; this is a semi-join
+    of it with the (already filtered) course list."""
+    return items.join(courses.select(F.col("id").alias("courseid")), "courseid", "left_semi")
+
+
+def letter_evidence(t, cfg: Config, items: DataFrame | None = None) -> DataFrame:
     """Evidence of both letter branches as one table, one row per piece of evidence:
 
     * branch 0: a latest submitted final assignment, dated by the submission;
@@ -88,7 +95,8 @@ def letter_evidence(t, cfg: Config) -> DataFrame:
     ``recent_a``/``recent_b`` are the times the look-back tests for the branch (the course
     total's time is added for branch 0 once totals are joined).
     """
-    assign = assignment_evidence(t.attempts, t.grade_items).filter(
+    items = items if items is not None else t.grade_items
+    assign = assignment_evidence(t.attempts, items).filter(
         letter_final(F.col("activityname"), cfg)
     ).select(
         "courseid", "userid", F.lit(BRANCH_ASSIGNMENT).alias("branch"),
@@ -96,7 +104,7 @@ def letter_evidence(t, cfg: Config) -> DataFrame:
         F.lit(None).cast("bigint").alias("recent_b"),
         F.lit(None).cast("decimal(10,5)").alias("key_grade"),
     )
-    quiz = quiz_evidence(t.grade_items, t.grade_grades, t.attempts).filter(
+    quiz = quiz_evidence(items, t.grade_grades, t.attempts).filter(
         letter_final(F.col("activityname"), cfg)
         & F.col("item_grade").isNotNull() & (F.col("item_grade") >= 0)
     ).select(
@@ -128,8 +136,9 @@ def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BR
     scales = effective_scale(courses, t.grade_letters, has_site)
     dims = courses.select(F.col("id").alias("courseid"), "idnumber",
                           F.col("category_name").alias("cat_name"))
-    evidence = letter_evidence(t, cfg).filter(F.col("branch").isin(list(branches)))
-    totals = course_totals(t.grade_items, t.grade_grades).filter(
+    items = program_items(t.grade_items, courses)
+    evidence = letter_evidence(t, cfg, items).filter(F.col("branch").isin(list(branches)))
+    totals = course_totals(items, t.grade_grades).filter(
         F.col("total").isNotNull() & (F.col("total") >= 0)
     ).select("courseid", "userid", "total", "total_max", "total_time")
     roster = enrolled_roster(t.enrolments, t.learners, cfg.registrar_method).select(
@@ -221,17 +230,17 @@ def pass_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame
     """Pass postings: the final item grade and the course total both reach the threshold.
     Deletion and course completion are not tested; a registrar enrolment and a platform
     enrolment by the registrar method are."""
-    courses = pass_courses(t.courses, cfg, course_ids).select(
-        F.col("id").alias("courseid"), "idnumber"
-    )
+    program = pass_courses(t.courses, cfg, course_ids)
+    courses = program.select(F.col("id").alias("courseid"), "idnumber")
+    items = program_items(t.grade_items, program)
     pct = cfg.pass_threshold_percent
     finals = module_evidence(
-        t.grade_items, t.grade_grades, t.completions, require_module=False
+        items, t.grade_grades, t.completions, require_module=False
     ).filter(
         pass_final(F.col("itemname"), cfg)
         & F.coalesce(reaches(F.col("item_grade"), F.col("item_max"), pct), F.lit(False))
     )
-    totals = course_totals(t.grade_items, t.grade_grades).filter(
+    totals = course_totals(items, t.grade_grades).filter(
         F.coalesce(reaches(F.col("total"), F.col("total_max"), pct), F.lit(False))
     )
     roster = enrolled_roster(t.enrolments, t.learners, cfg.registrar_method).filter(
