@@ -84,6 +84,7 @@ JOBS: dict[str, Job] = {
     "search_requests": courses.search_requests,
     "flatten_section_results": courses.flatten_section_results,
     "resolve_section_ids": courses.resolve_section_ids,
+    "section_resolution_drift": courses.section_resolution_drift,
     "unlisted_courses": courses.unlisted_courses,
     "classify_responses": courses.classify_responses,
     "posting_report": courses.posting_report,

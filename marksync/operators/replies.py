@@ -111,26 +111,47 @@ def classify_responses(replies: DataFrame) -> DataFrame:
     )
 
 
-def flatten_section_results(replies: DataFrame) -> DataFrame:
+def _candidates(replies: DataFrame, *carry: str) -> DataFrame:
     """Section-search replies as one row per candidate section with its position (from 0),
-    registrar id and course number. The latest reply per searched section is used; an
-    unreadable reply or one without profiles gives no rows."""
-    r = latest_reply(
-        distinct_replies(replies).filter(F.col("kind") == SECTION_SEARCH),
-        ["coursenumber", "sectionnumber"],
-    )
+    registrar id and course number; an unreadable reply or one without profiles gives no
+    rows. ``carry`` names reply columns kept on each row."""
     profiles = as_array(section_profiles_text(parse_reply(F.col("response"))), SECTION_PROFILES)
-    exploded = r.select(
-        "coursenumber", "sectionnumber",
+    exploded = replies.select(
+        "coursenumber", "sectionnumber", *carry,
         F.posexplode(F.when(readable(F.col("response")), profiles)).alias("pos", "profile"),
     )
     return exploded.filter(F.col("profile").isNotNull()).select(
-        "coursenumber", "sectionnumber", F.col("pos").cast("int").alias("pos"),
+        "coursenumber", "sectionnumber", *carry, F.col("pos").cast("int").alias("pos"),
         integer_text(F.col("profile")["objectId"]).alias("object_id"),
         F.col("profile")["associatedCourse"]["courseNumber"].alias("candidate_course"),
     )
 
 
+def flatten_section_results(replies: DataFrame) -> DataFrame:
+    """Candidates of the latest section-search reply of each searched section."""
+    r = latest_reply(
+        distinct_replies(replies).filter(F.col("kind") == SECTION_SEARCH),
+        ["coursenumber", "sectionnumber"],
+    )
+    return _candidates(r)
+
+
+def resolution_drift(replies: DataFrame, page_size: int = 250) -> DataFrame:
+    """Sections whose section-search replies, taken one by one, resolve to more than one
+    registrar id: grades sent after different searches would go to different sections.
+    Each reply is resolved like the latest one (first exact course match within the first
+    page); groups are per section and hold one row per reply."""
+    r = distinct_replies(replies).filter(F.col("kind") == SECTION_SEARCH)
+    matched = _candidates(r, "reply_id").filter(
+        (F.col("pos") < page_size) & (F.col("candidate_course") == F.col("coursenumber")))
+    per_reply = matched.groupBy("coursenumber", "sectionnumber", "reply_id").agg(
+        F.min_by("object_id", "pos").alias("csobjectid"))
+    return per_reply.groupBy("coursenumber", "sectionnumber").agg(
+        F.count(F.lit(1)).alias("resolved_replies"),
+        F.sort_array(F.collect_set("csobjectid")).alias("csobjectids"),
+    ).filter(F.size("csobjectids") > 1)
+
+
 def searched_sections(replies: DataFrame) -> DataFrame:
     """Course sections that have at least one section-search reply."""
     return replies.filter(F.col("kind") == SECTION_SEARCH).select(

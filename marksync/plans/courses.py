@@ -135,6 +135,12 @@ def flatten_section_results(spark: SparkSession, tables_dir: str,
     return R.flatten_section_results(Tables(spark, tables_dir).registrar_replies)
 
 
+def section_resolution_drift(spark: SparkSession, tables_dir: str,
+                             cfg: Config = DEFAULT) -> DataFrame:
+    """Sections whose searches have resolved to different registrar ids over time."""
+    return R.resolution_drift(Tables(spark, tables_dir).registrar_replies, cfg.section_page_size)
+
+
 def resolve_section_ids(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     return R.section_resolutions(Tables(spark, tables_dir).registrar_replies,
                                  cfg.section_page_size)

@@ -119,3 +119,18 @@ def test_posting_report_strips_brackets(spark):
     got = {r.sid: (r.errorcode, r.message) for r in
            R.posting_report(replies(spark, rows)).collect()}
     assert got == {1: ("E1", "Section is Inactive"), 2: (None, None)}
+
+
+def test_resolution_drift(spark):
+    one = '{"courseSectionProfiles": {"courseSectionProfile": %s}}'
+    rows = [
+        search("001", one % profile(7, "C 1")),
+        search("001", one % ("[%s, %s]" % (profile(6, "C 1X"), profile(9, "C 1")))),
+        search("002", one % profile(5, "C 1")),
+        search("002", one % profile('"5"', "C 1")),
+        search("003", one % profile(4, "C 1")),
+        search("003", "<html></html>"),
+    ]
+    got = [(r.sectionnumber, r.resolved_replies, r.csobjectids)
+           for r in R.resolution_drift(replies(spark, rows)).collect()]
+    assert got == [("001", 2, [7, 9])]
