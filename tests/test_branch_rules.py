@@ -138,3 +138,9 @@ def test_assignment_branch_needs_site_scale(spark, tmp_path):
     assert postings.letter_assignment_postings(spark, folder).count() == 0
     quiz = postings.letter_quiz_postings(spark, folder).collect()
     assert quiz and all(r.finallettergrade is None for r in quiz)
+
+
+def test_conflicting_postings(spark, folder):
+    rows = postings.conflicting_postings(spark, folder).collect()
+    assert sorted((r.x_number, r.postings, r.letters, r.letters_differ) for r in rows) == [
+        (xn(1), 2, ["B"], False), (xn(8), 2, ["B"], False)]
