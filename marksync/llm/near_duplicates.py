@@ -1,16 +1,17 @@
 """Near-duplicate documents by MinHash, found through an inverted index of signature coordinates.
 
-Two documents agree in about as large a share of their signatures' coordinates as their shingle
-sets have in common. Every document is posted under the values of its first coordinates: two
-documents that agree in ``MIN_MATCHES`` of ``COORDINATES`` must share at least one of any
-``COORDINATES - MIN_MATCHES + 1`` (the prefix). Within a posting list, collisions over the whole
-signature are counted, pairs above the threshold are confirmed on their full shingle sets, and
-links join documents into components.
+Two documents agree in about as large a share of their signatures' coordinates as their shingle sets
+have in common. Every document is posted under the values of its first coordinates: documents that
+agree in t of n coordinates share at least one of any n - t + 1 of them (the prefix). Within a
+posting list, collisions over the signature are counted, pairs above the threshold are confirmed on
+their full shingle sets, and links join documents into components.
 
 Only components are asked for, so most pairs never need a look. Documents with the same shingles are
 one node. A first pass pairs each document with its best match nearby in each list. Lists whose
 documents are then all in one component are skipped, and a second pass takes every pair that is
-left between different components. Long lists are split into blocks that are compared two by two.
+left between different components. It passes over documents whose sets differ too much in size, and
+over pairs that an earlier list holds as well. Long lists are split into blocks that are compared two
+by two.
 """
 
 from __future__ import annotations
@@ -26,17 +27,26 @@ from marksync.llm.components import components, stored
 from marksync.llm.words import columns, inside, mixed, owners, sums, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-COORDINATES = 64
-#: Documents at a similarity of 0.85 agree in 54 of 64 coordinates on average, with a standard
-#: deviation of 2.9; they fall short of 41 about once in 50,000 pairs.
-MIN_MATCHES = 41
-PREFIX = COORDINATES - MIN_MATCHES + 1
+#: Coordinates of a signature, and how many of them serve the index and the first count.
+COORDINATES = 256
+COARSE = 64
+#: A threshold lies so many standard deviations under the expected number of collisions: about one
+#: pair in 100,000 that is just similar enough stays under it.
+DEVIATIONS = 4.5
 NEIGHBOURS = 16
 BLOCK_ROWS = 4096
+#: Ids of at most 8 bytes each that may be sent to every task.
+BROADCAST_ROWS = 1_000_000
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, prefix binary, sketch binary"
 PAIRS = "a long, b long"
 
 
+def least_matches(coordinates: int, min_percent: int) -> int:
+    """How many coordinates two signatures of documents at that similarity share at the least."""
+    share = min_percent / 100
+    return max(1, int(coordinates * share - DEVIATIONS * (coordinates * share * (1 - share)) ** 0.5))
+
+
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of each text's distinct shingles in ascending order, and where each text's begin. A
     text of fewer words than a shingle has one shingle, all of it; one without words has none."""
@@ -66,7 +76,7 @@ def minima(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.stack(rows, axis=1).astype(np.uint32)
 
 
-def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def sign(batches: Iterator[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
     """Per text: the size of its shingle set, two sums that identify the set, the prefix of its
     signature, and the low byte of every coordinate, which is enough to count collisions."""
     for batch in text_slices(batches):
@@ -81,7 +91,7 @@ def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.append(np.uint64(0), np.cumsum(values, dtype=np.uint64))
             keys.append((total[offsets[1:]] - total[offsets[:-1]]).view(np.int64))
         yield columns(SIGNATURES, batch.column("doc_id"), sizes.astype(np.int64), *keys,
-                      packed(signatures[:, :PREFIX]), packed(signatures.astype(np.uint8)))
+                      packed(signatures[:, :prefix]), packed(signatures.astype(np.uint8)))
 
 
 def packed(rows: np.ndarray) -> pa.Array:
@@ -97,15 +107,15 @@ def unpacked(values: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.
     return np.frombuffer(data, dtype).reshape(len(values), width)
 
 
-def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def post(batches: Iterator[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
     """A row for each coordinate of the prefix; ``list`` joins the coordinate and its value."""
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
-            values = unpacked(part.column("prefix"), np.uint32, PREFIX).astype(np.int64)
-            lists = values + (np.arange(PREFIX) << 32)
+            values = unpacked(part.column("prefix"), np.uint32, prefix).astype(np.int64)
+            lists = values + (np.arange(prefix) << 32)
             docs = part.column("doc_id").to_numpy()
-            yield columns("list long, doc_id long", lists.ravel(), np.repeat(docs, PREFIX))
+            yield columns("list long, doc_id long", lists.ravel(), np.repeat(docs, prefix))
 
 
 def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -127,54 +137,80 @@ def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def match(batches: Iterator[pa.RecordBatch], best_only: bool) -> Iterator[pa.RecordBatch]:
-    """Pairs of documents of a list that are in different components and agree in ``MIN_MATCHES``
-    coordinates; with ``best_only``, each document's best among the ``NEIGHBOURS`` before it."""
+def best_partners(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Each document of a list with the one that it shares most coordinates with among the
+    ``NEIGHBOURS`` before it, if those are enough."""
     for table in whole_lists(batches):
-        lists, parts, docs, groups = (table.column(c).to_numpy() for c in ("list", "part", "doc_id", "component"))
-        marks = unpacked(table.column("sketch"), np.uint8, COORDINATES)
+        lists, parts, docs = (table.column(c).to_numpy() for c in ("list", "part", "doc_id"))
+        marks = unpacked(table.column("sketch"), np.uint8, COARSE)
         here = np.arange(len(docs))
-        best = np.full(len(docs), MIN_MATCHES - 1)
+        most = np.full(len(docs), least_matches(COARSE, min_percent) - 1)
         partner = np.full(len(docs), -1)
-        pairs = [np.zeros((0, 2), np.int64)]
-        step = 0
-        while len(here) and (step := step + 1) and not (best_only and step > NEIGHBOURS):
+        for step in range(1, NEIGHBOURS + 1):
             here = here[here >= step]
             here = here[(lists[here] == lists[here - step]) & (parts[here] == parts[here - step])]
-            open_ = here[groups[here] != groups[here - step]]
-            agree = (marks[open_] == marks[open_ - step]).sum(axis=1)
-            if best_only:
-                better = agree > best[open_]
-                best[open_[better]] = agree[better]
-                partner[open_[better]] = open_[better] - step
-            else:
-                open_ = open_[agree >= MIN_MATCHES]
-                pairs.append(np.stack([docs[open_], docs[open_ - step]], axis=1))
-        if best_only:
-            found = np.flatnonzero(partner >= 0)
-            pairs.append(np.stack([docs[found], docs[partner[found]]], axis=1))
-        ends = np.unique(np.sort(np.concatenate(pairs), axis=1), axis=0)
+            agree = (marks[here] == marks[here - step]).sum(axis=1)
+            better = (agree > most[here]) & (docs[here] != docs[here - step])
+            most[here[better]] = agree[better]
+            partner[here[better]] = here[better] - step
+        found = np.flatnonzero(partner >= 0)
+        ends = np.unique(np.sort(np.stack([docs[found], docs[partner[found]]], axis=1), axis=1), axis=0)
         yield columns(PAIRS, ends[:, 0], ends[:, 1])
 
 
-def candidates(postings: DataFrame, sketches: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """Pairs to confirm. ``groups`` has the components known so far; without it, the first pass."""
-    first_pass = groups is None
+def open_pairs(batches: Iterator[pa.RecordBatch], min_percent: int, prefix: int) -> Iterator[pa.RecordBatch]:
+    """All pairs of a list that are in different components and may be similar enough. Documents come
+    in the order of set size, so a document is through once those before it are too small."""
+    for table in whole_lists(batches):
+        lists, parts, docs, groups, sizes = (table.column(c).to_numpy() for c in ("list", "part", "doc_id", "component", "n_shingles"))
+        marks = unpacked(table.column("sketch"), np.uint8, COORDINATES)
+        coarse = np.ascontiguousarray(marks[:, :COARSE])
+        values = unpacked(table.column("prefix"), np.uint32, prefix)
+        here, step = np.arange(len(docs)), 0
+        pairs = [np.zeros((0, 2), np.int64)]
+        while len(here):
+            step += 1
+            here = here[here >= step]
+            before = here - step
+            here = here[(lists[here] == lists[before]) & (parts[here] == parts[before]) & (100 * sizes[before] >= min_percent * sizes[here])]
+            found = here[groups[here] != groups[here - step]]
+            for rows, width in ((coarse, COARSE), (marks, COORDINATES)):
+                found = found[(rows[found] == rows[found - step]).sum(axis=1) >= least_matches(width, min_percent)]
+            first_shared = (values[found] == values[found - step]).argmax(axis=1)
+            found = found[first_shared == lists[found] >> 32]
+            pairs.append(np.stack([docs[found], docs[found - step]], axis=1))
+        ends = np.sort(np.concatenate(pairs), axis=1)
+        yield columns(PAIRS, ends[:, 0], ends[:, 1])
+
+
+def members(postings: DataFrame, classes: DataFrame, groups: DataFrame | None) -> DataFrame:
+    """The lists that hold documents of more than one component, and the number of their blocks.
+    ``groups`` has the components known so far; without it, each document is its own."""
     own = postings.withColumn("component", F.col("doc_id"))
-    if not first_pass:
+    if groups is not None:
         own = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
             "component", F.coalesce("component", "doc_id"))
-    lists = own.groupBy("list").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")).filter("low != high")
-    members = own.join(lists.select("list", "n"), "list").join(sketches, "doc_id")
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS)
-    members = members.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-    if first_pass:
-        members = members.withColumn("part", F.col("block"))
-    else:
-        members = members.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))).withColumn(
-            "part", F.least("block", "other") * F.col("blocks") + F.greatest("block", "other"))
-    sorted_lists = members.select("list", "part", "doc_id", "component", "sketch").repartition("list", "part").sortWithinPartitions("list", "part", "sketch", "doc_id")
-    return sorted_lists.mapInArrow(lambda batches: match(batches, first_pass), PAIRS).distinct()
+    lists = own.groupBy("list").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")
+    return own.join(lists.filter("low != high").select("list", blocks), "list").join(classes, "doc_id").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks"))
+
+
+def first_candidates(postings: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
+    rows = members(postings, classes.select("doc_id", "n_shingles", F.expr(f"substring(sketch, 1, {COARSE})").alias("sketch")), None)
+    lists = rows.withColumnRenamed("block", "part").select("list", "part", "doc_id", "n_shingles", "sketch").repartition("list", "part")
+    return lists.sortWithinPartitions("list", "part", "n_shingles", "sketch", "doc_id").mapInArrow(
+        lambda batches: best_partners(batches, min_percent), PAIRS).distinct()
+
+
+def other_candidates(postings: DataFrame, classes: DataFrame, groups: DataFrame, min_percent: int, prefix: int) -> DataFrame:
+    rows = members(postings, classes, groups)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
+    lists = rows.withColumn("other", other).withColumn("part", part).select(
+        "list", "part", "doc_id", "component", "n_shingles", "prefix", "sketch").repartition("list", "part")
+    return lists.sortWithinPartitions("list", "part", "n_shingles", "doc_id").mapInArrow(
+        lambda batches: open_pairs(batches, min_percent, prefix), PAIRS).distinct()
 
 
 def similar(min_percent: int):
@@ -202,8 +238,9 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
     """The pairs that are similar enough on the full shingle sets of their texts."""
-    ends = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    sets = stored(docs.join(ends, "doc_id").mapInArrow(shingle_sets, "doc_id long, shingles binary"), "sets")
+    ends = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
+    few = ends.count() <= BROADCAST_ROWS  # then the texts of all other documents stay where they are
+    sets = stored(docs.join(F.broadcast(ends) if few else ends, "doc_id").mapInArrow(shingle_sets, "doc_id long, shingles binary"), "sets")
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(similar(min_percent), PAIRS)
@@ -219,19 +256,21 @@ def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(docs.mapInArrow(sign, SIGNATURES), "signatures")
+    prefix = COARSE - least_matches(COARSE, min_percent) + 1
+    signed = stored(docs.mapInArrow(lambda batches: sign(batches, prefix), SIGNATURES), "signatures")
     full = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("set_a", "set_b").agg(
-        F.min("doc_id").alias("node"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")), "classes")
-    sketches = classes.select(F.col("node").alias("doc_id"), "sketch")
-    postings = classes.select(F.col("node").alias("doc_id"), "prefix").mapInArrow(post, "list long, doc_id long")
+        F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"),
+        F.first("sketch").alias("sketch")), "classes")
+    nodes = classes.select(F.col("node").alias("doc_id"), "n_shingles", "prefix", "sketch")
+    postings = nodes.select("doc_id", "prefix").mapInArrow(lambda batches: post(batches, prefix), "list long, doc_id long")
 
     several = full.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).filter("low != high")
     same_id = full.join(several, "doc_id").join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
-    first = stored(candidates(postings, sketches, None), "pairs")
+    first = stored(first_candidates(postings, nodes, min_percent), "pairs")
     links = stored(confirmed(first, docs, min_percent).union(same_id), "links")
-    rest = stored(candidates(postings, sketches, components(links)).join(first, ["a", "b"], "left_anti"), "pairs")
+    rest = stored(other_candidates(postings, nodes, components(links), min_percent, prefix), "pairs").join(first, ["a", "b"], "left_anti")
     groups = components(links.union(confirmed(rest, docs, min_percent)))
 
     joined = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
