@@ -3,15 +3,14 @@
 Two documents agree in about as large a share of their signatures' coordinates as their shingle sets
 have in common. Every document is posted under the values of its first coordinates: documents that
 agree in t of n coordinates share at least one of any n - t + 1 of them (the prefix). Within a
-posting list, collisions over the signature are counted, pairs above the threshold are confirmed on
-their full shingle sets, and links join documents into components.
-
-Only components are asked for, so most pairs never need a look. Documents with the same shingles are
-one node. A first pass pairs each document with its best match nearby in each list. Lists whose
-documents are then all in one component are skipped, and a second pass takes every pair that is
-left between different components. It passes over documents whose sets differ too much in size, and
-over pairs that an earlier list holds as well. Long lists are split into blocks that are compared two
-by two.
+posting list, collisions over the whole signature are counted, and documents above the threshold
+belong to one family. The documents of a family are then compared on their full shingle sets, and
+links join them into components.
+
+Neither step writes out pairs. Both keep a label for each document, skip documents that are joined
+already and return one row for each document that joins another, so that a thousand copies cost a
+thousand rows. Documents with the same shingles are one node from the start. Long lists and large
+families are split into blocks that are compared two by two.
 """
 
 from __future__ import annotations
@@ -27,24 +26,24 @@ from marksync.llm.components import components, stored
 from marksync.llm.words import columns, inside, mixed, owners, sums, text_slices, window_hashes, word_hashes
 
 SHINGLE_WORDS = 5
-#: Coordinates of a signature, and how many of them serve the index and the first count.
-COORDINATES = 256
-COARSE = 64
-#: A threshold lies so many standard deviations under the expected number of collisions: about one
+COORDINATES = 64
+#: The threshold lies so many standard deviations under the expected number of collisions: about one
 #: pair in 100,000 that is just similar enough stays under it.
 DEVIATIONS = 4.5
-NEIGHBOURS = 16
-BLOCK_ROWS = 4096
-#: Ids of at most 8 bytes each that may be sent to every task.
+LIST_BLOCK = 4096
+FAMILY_BLOCK = 1024
+#: Ids of 8 bytes that may be sent to every task, so that other documents' texts stay where they are.
 BROADCAST_ROWS = 1_000_000
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, prefix binary, sketch binary"
 PAIRS = "a long, b long"
+POSTINGS = "key long, doc_id long"
+MATRIX_COLUMNS = 4096
 
 
-def least_matches(coordinates: int, min_percent: int) -> int:
-    """How many coordinates two signatures of documents at that similarity share at the least."""
+def least_matches(min_percent: int) -> int:
+    """How many coordinates the signatures of documents at that similarity share at the least."""
     share = min_percent / 100
-    return max(1, int(coordinates * share - DEVIATIONS * (coordinates * share * (1 - share)) ** 0.5))
+    return max(1, int(COORDINATES * share - DEVIATIONS * (COORDINATES * share * (1 - share)) ** 0.5))
 
 
 def shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,26 +107,26 @@ def unpacked(values: pa.Array | pa.ChunkedArray, dtype: type, width: int) -> np.
 
 
 def post(batches: Iterator[pa.RecordBatch], prefix: int) -> Iterator[pa.RecordBatch]:
-    """A row for each coordinate of the prefix; ``list`` joins the coordinate and its value."""
+    """A row for each coordinate of the prefix; ``key`` joins the coordinate and its value."""
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
             values = unpacked(part.column("prefix"), np.uint32, prefix).astype(np.int64)
             lists = values + (np.arange(prefix) << 32)
             docs = part.column("doc_id").to_numpy()
-            yield columns("list long, doc_id long", lists.ravel(), np.repeat(docs, prefix))
+            yield columns(POSTINGS, lists.ravel(), np.repeat(docs, prefix))
 
 
-def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches of sorted rows, cut anew so that no list is divided."""
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches of rows sorted by ``key`` and ``part``, cut anew so that no group is divided."""
     rest: list[pa.RecordBatch] = []
     for batch in batches:
         if not batch.num_rows:
             continue
-        keys = np.stack([batch.column("list").to_numpy(), batch.column("part").to_numpy()], axis=1)
+        keys = np.stack([batch.column("key").to_numpy(), batch.column("part").to_numpy()], axis=1)
         change = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1))
         last = int(change[-1]) + 1 if len(change) else 0
-        if rest and (last or [rest[-1].column(c)[-1].as_py() for c in ("list", "part")] != keys[0].tolist()):
+        if rest and (last or [rest[-1].column(c)[-1].as_py() for c in ("key", "part")] != keys[0].tolist()):
             yield pa.Table.from_batches([*rest, batch.slice(0, last)])
             rest = []
         elif last:
@@ -137,95 +136,41 @@ def whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(rest)
 
 
-def best_partners(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
-    """Each document of a list with the one that it shares most coordinates with among the
-    ``NEIGHBOURS`` before it, if those are enough."""
-    for table in whole_lists(batches):
-        lists, parts, docs = (table.column(c).to_numpy() for c in ("list", "part", "doc_id"))
-        marks = unpacked(table.column("sketch"), np.uint8, COARSE)
-        here = np.arange(len(docs))
-        most = np.full(len(docs), least_matches(COARSE, min_percent) - 1)
-        partner = np.full(len(docs), -1)
-        for step in range(1, NEIGHBOURS + 1):
-            here = here[here >= step]
-            here = here[(lists[here] == lists[here - step]) & (parts[here] == parts[here - step])]
-            agree = (marks[here] == marks[here - step]).sum(axis=1)
-            better = (agree > most[here]) & (docs[here] != docs[here - step])
-            most[here[better]] = agree[better]
-            partner[here[better]] = here[better] - step
-        found = np.flatnonzero(partner >= 0)
-        ends = np.unique(np.sort(np.stack([docs[found], docs[partner[found]]], axis=1), axis=1), axis=0)
-        yield columns(PAIRS, ends[:, 0], ends[:, 1])
-
-
-def open_pairs(batches: Iterator[pa.RecordBatch], min_percent: int, prefix: int) -> Iterator[pa.RecordBatch]:
-    """All pairs of a list that are in different components and may be similar enough. Documents come
-    in the order of set size, so a document is through once those before it are too small."""
-    for table in whole_lists(batches):
-        lists, parts, docs, groups, sizes = (table.column(c).to_numpy() for c in ("list", "part", "doc_id", "component", "n_shingles"))
-        marks = unpacked(table.column("sketch"), np.uint8, COORDINATES)
-        coarse = np.ascontiguousarray(marks[:, :COARSE])
-        values = unpacked(table.column("prefix"), np.uint32, prefix)
-        here, step = np.arange(len(docs)), 0
-        pairs = [np.zeros((0, 2), np.int64)]
-        while len(here):
-            step += 1
-            here = here[here >= step]
-            before = here - step
-            here = here[(lists[here] == lists[before]) & (parts[here] == parts[before]) & (100 * sizes[before] >= min_percent * sizes[here])]
-            found = here[groups[here] != groups[here - step]]
-            for rows, width in ((coarse, COARSE), (marks, COORDINATES)):
-                found = found[(rows[found] == rows[found - step]).sum(axis=1) >= least_matches(width, min_percent)]
-            first_shared = (values[found] == values[found - step]).argmax(axis=1)
-            found = found[first_shared == lists[found] >> 32]
-            pairs.append(np.stack([docs[found], docs[found - step]], axis=1))
-        ends = np.sort(np.concatenate(pairs), axis=1)
-        yield columns(PAIRS, ends[:, 0], ends[:, 1])
-
-
-def members(postings: DataFrame, classes: DataFrame, groups: DataFrame | None) -> DataFrame:
-    """The lists that hold documents of more than one component, and the number of their blocks.
-    ``groups`` has the components known so far; without it, each document is its own."""
-    own = postings.withColumn("component", F.col("doc_id"))
-    if groups is not None:
-        own = postings.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn(
-            "component", F.coalesce("component", "doc_id"))
-    lists = own.groupBy("list").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    blocks = F.ceil(F.col("n") / BLOCK_ROWS).alias("blocks")
-    return own.join(lists.filter("low != high").select("list", blocks), "list").join(classes, "doc_id").withColumn(
-        "block", F.pmod(F.xxhash64("doc_id"), "blocks"))
-
-
-def first_candidates(postings: DataFrame, classes: DataFrame, min_percent: int) -> DataFrame:
-    rows = members(postings, classes.select("doc_id", "n_shingles", F.expr(f"substring(sketch, 1, {COARSE})").alias("sketch")), None)
-    lists = rows.withColumnRenamed("block", "part").select("list", "part", "doc_id", "n_shingles", "sketch").repartition("list", "part")
-    return lists.sortWithinPartitions("list", "part", "n_shingles", "sketch", "doc_id").mapInArrow(
-        lambda batches: best_partners(batches, min_percent), PAIRS).distinct()
-
-
-def other_candidates(postings: DataFrame, classes: DataFrame, groups: DataFrame, min_percent: int, prefix: int) -> DataFrame:
-    rows = members(postings, classes, groups)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-    lists = rows.withColumn("other", other).withColumn("part", part).select(
-        "list", "part", "doc_id", "component", "n_shingles", "prefix", "sketch").repartition("list", "part")
-    return lists.sortWithinPartitions("list", "part", "n_shingles", "doc_id").mapInArrow(
-        lambda batches: open_pairs(batches, min_percent, prefix), PAIRS).distinct()
+def join_labels(labels: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
+    """Gives rows that are linked the same label, the least row of all that hang together."""
+    while len(one):
+        least = np.minimum(labels[one], labels[other])
+        np.minimum.at(labels, labels[one], least)
+        np.minimum.at(labels, labels[other], least)
+        while (labels != (up := labels[labels])).any():
+            labels[:] = up
+        apart = labels[one] != labels[other]
+        one, other = one[apart], other[apart]
 
 
-def similar(min_percent: int):
-    """Keeps pairs whose sets share at least that percentage of their union."""
+def joined_rows(docs: np.ndarray, labels: np.ndarray) -> pa.RecordBatch:
+    """A link for each document whose label is another one's."""
+    moved = np.flatnonzero(labels != np.arange(len(labels)))
+    return columns(PAIRS, docs[labels[moved]], docs[moved])
 
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for left, right in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                one, other = (np.frombuffer(x.as_buffer(), np.uint64) for x in (left, right))
-                common = len(np.intersect1d(one, other, assume_unique=True))
-                keep.append(100 * common >= min_percent * (len(one) + len(other) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    return confirm
+def collide(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Joins the documents of each posting list that collide often enough. They come in the order of
+    set size, so a document is through once those before it are too small."""
+    for table in whole_groups(batches):
+        lists, parts, docs, sizes = (table.column(c).to_numpy() for c in ("key", "part", "doc_id", "n_shingles"))
+        marks = unpacked(table.column("sketch"), np.uint8, COORDINATES)
+        labels = np.arange(len(docs))
+        here, step = np.arange(1, len(docs)), 1
+        while len(here):
+            before = here - step
+            here = here[(lists[here] == lists[before]) & (parts[here] == parts[before]) & (100 * sizes[before] >= min_percent * sizes[here])]
+            apart = here[labels[here] != labels[here - step]]
+            close = apart[(marks[apart] == marks[apart - step]).sum(axis=1) >= least_matches(min_percent)]
+            join_labels(labels, close, close - step)
+            step += 1
+            here = here[here >= step]
+        yield joined_rows(docs, labels)
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -236,14 +181,42 @@ def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield columns("doc_id long, shingles binary", batch.column("doc_id"), sets)
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
-    """The pairs that are similar enough on the full shingle sets of their texts."""
-    ends = stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "ids")
-    few = ends.count() <= BROADCAST_ROWS  # then the texts of all other documents stay where they are
-    sets = stored(docs.join(F.broadcast(ends) if few else ends, "doc_id").mapInArrow(shingle_sets, "doc_id long, shingles binary"), "sets")
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("set_a"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(similar(min_percent), PAIRS)
+def in_blocks(rows: DataFrame, block_rows: int, keep: str = "true") -> DataFrame:
+    """``rows`` (key, doc_id, ...) of keys for which ``keep`` holds, each in every ``part`` in which it
+    meets another block of its key; a key of up to ``block_rows`` has one part."""
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).filter(keep).select("key", F.ceil(F.col("n") / block_rows).alias("blocks"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
+    return rows.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", other).withColumn(
+        "part", part).drop("blocks", "block", "other")
+
+
+def link(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.RecordBatch]:
+    """Joins the documents of each family whose full sets are similar enough. Common shingles are
+    counted for all pairs at once, as the product of a matrix of documents by shingles with itself."""
+    for table in whole_groups(batches):
+        keys = np.stack([table.column("key").to_numpy(), table.column("part").to_numpy()], axis=1)
+        edges = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
+        for start, stop in zip(edges, edges[1:], strict=False):
+            family = table.slice(start, stop - start)
+            sets = [np.frombuffer(x, np.uint64) for x in family.column("shingles").to_pylist()]
+            sizes = np.fromiter(map(len, sets), np.int64, len(sets))
+            found, ids, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+            shared = np.flatnonzero(counts[ids] > 1)
+            ids = (np.cumsum(counts > 1) - 1)[ids[shared]]
+            of = np.repeat(np.arange(len(sets)), sizes)[shared]
+            order = np.argsort(ids, kind="stable")
+            ids, of = ids[order], of[order]
+            common = np.zeros((len(sets), len(sets)), np.float32)
+            for low in range(0, int(ids.max(initial=-1)) + 1, MATRIX_COLUMNS):
+                a, b = np.searchsorted(ids, [low, low + MATRIX_COLUMNS])
+                has = np.zeros((len(sets), MATRIX_COLUMNS), np.float32)
+                has[of[a:b], ids[a:b] - low] = 1
+                common += has @ has.T
+            one, other = np.nonzero(100 * common >= min_percent * (sizes[:, None] + sizes - common))
+            labels = np.arange(len(sets))
+            join_labels(labels, one, other)
+            yield joined_rows(family.column("doc_id").to_numpy(), labels)
 
 
 def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
@@ -256,22 +229,30 @@ def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    prefix = COARSE - least_matches(COARSE, min_percent) + 1
+    prefix = COORDINATES - least_matches(min_percent) + 1
     signed = stored(docs.mapInArrow(lambda batches: sign(batches, prefix), SIGNATURES), "signatures")
     full = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = stored(full.groupBy("set_a", "set_b").agg(
         F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("prefix").alias("prefix"),
         F.first("sketch").alias("sketch")), "classes")
-    nodes = classes.select(F.col("node").alias("doc_id"), "n_shingles", "prefix", "sketch")
-    postings = nodes.select("doc_id", "prefix").mapInArrow(lambda batches: post(batches, prefix), "list long, doc_id long")
+    nodes = classes.withColumnRenamed("node", "doc_id")
+    postings = nodes.select("doc_id", "prefix").mapInArrow(lambda batches: post(batches, prefix), POSTINGS)
 
     several = full.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).filter("low != high")
     same_id = full.join(several, "doc_id").join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
-    first = stored(first_candidates(postings, nodes, min_percent), "pairs")
-    links = stored(confirmed(first, docs, min_percent).union(same_id), "links")
-    rest = stored(other_candidates(postings, nodes, components(links), min_percent, prefix), "pairs").join(first, ["a", "b"], "left_anti")
-    groups = components(links.union(confirmed(rest, docs, min_percent)))
+    lists = in_blocks(postings, LIST_BLOCK, "n > 1").join(nodes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    collisions = (lists.select("key", "part", "doc_id", "n_shingles", "sketch").repartition("key", "part")
+                  .sortWithinPartitions("key", "part", "n_shingles", "sketch", "doc_id"))
+    families = components(collisions.mapInArrow(lambda batches: collide(batches, min_percent), PAIRS))
+    families = stored(families.union(families.select("component", "component").distinct()).toDF("doc_id", "key"), "families")
+
+    few = families.count() <= BROADCAST_ROWS
+    texts = docs.join(F.broadcast(families.select("doc_id")) if few else families.select("doc_id"), "doc_id")
+    sets = texts.mapInArrow(shingle_sets, "doc_id long, shingles binary")
+    compared = in_blocks(families, FAMILY_BLOCK).join(sets, "doc_id").select("key", "part", "doc_id", "shingles")
+    links = compared.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(lambda batches: link(batches, min_percent), PAIRS)
+    groups = components(links.union(same_id))
 
     joined = classes.join(groups, "node", "left").select("set_a", "set_b", F.coalesce("component", "node").alias("component_id"))
     found = full.join(joined, ["set_a", "set_b"]).select("doc_id", "n_shingles", "component_id")
