@@ -88,16 +88,25 @@ def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                       agreeing("before"), agreeing("after"))
 
 
-def compared(members: DataFrame, *key: str) -> DataFrame:
-    """Each suffix of ``members`` matched with the first occurrence of its ``key``; first occurrences
-    have no row."""
+def compared(suffixes: DataFrame, members: DataFrame, *key: str) -> DataFrame:
+    """Each of ``suffixes`` matched with the first occurrence of its ``key`` among ``members``; first
+    occurrences have no row."""
     first = members.groupBy(*key).agg(F.min(F.struct("doc_id", "position", "before", "after")).alias("first"))
-    pairs = members.join(first, list(key)).filter("doc_id != first.doc_id or position != first.position").select(
+    pairs = suffixes.join(first, list(key)).filter("doc_id != first.doc_id or position != first.position").select(
         "start", "doc_id", "position", "before", "after", F.col("first.doc_id").alias("first_doc_id"),
         F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"))
     return pairs.mapInArrow(extend, MATCHES)
 
 
+def with_sides(suffixes: DataFrame) -> DataFrame:
+    """Each suffix twice, with half of the words that a match needs around it: those before it, and
+    those after it. Two suffixes of one passage agree in at least one of the halves."""
+    half = REACH // 2
+    sides = F.array(F.struct(F.lit("before").alias("side"), F.substring("before", 1, half).alias("near")),
+                    F.struct(F.lit("after").alias("side"), F.substring("after", 1, half).alias("near")))
+    return suffixes.select("*", F.inline(sides)).filter(~F.contains("near", F.lit(b"\0")))
+
+
 def repeated_passages(docs: DataFrame) -> DataFrame:
     """Spans of ``MIN_WORDS`` words or more of ``docs`` (doc_id, text) that occur earlier: in a
     document with a smaller id, or before in the same one. The first occurrence has no row. Spans
@@ -110,15 +119,14 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chosen = texts.mapInArrow(suffixes, SUFFIXES)
     common = chosen.groupBy("start").agg(F.count("*").alias("n")).filter("n > 1").select("start")
     members = stored(chosen.join(common, "start"), "suffixes")
-    matches = stored(compared(members, "start"), "matches")
+    matches = stored(compared(members, members, "start"), "matches")
     enough = F.col("left") + F.col("right") >= MIN_WORDS - PREFIX_WORDS
     # A suffix may share too little with the first occurrence of its beginning and still share a
-    # passage with a later one. Two such suffixes agree in one of these stretches around them.
-    sides = F.explode(F.sequence(F.lit(0), F.lit(REACH)))
-    near = F.concat(F.expr("substring(before, 1, reach)"), F.expr("substring(after, 1, %d - reach)" % REACH))
-    short = members.join(matches.filter(~enough).select("start").distinct(), "start")
-    stretches = short.withColumn("reach", sides).withColumn("near", near).filter(~F.contains("near", F.lit(b"\0")))
-    return merged(matches.union(compared(stretches, "start", "reach", "near")).filter(enough))
+    # passage with a later one, so these are compared again, among those with the same words nearby.
+    short = stored(members.join(matches.filter(~enough).select("start", "doc_id", "position"), ["start", "doc_id", "position"]), "suffixes")
+    around = members.join(short.select("start").distinct(), "start")
+    again = compared(with_sides(short), with_sides(around), "start", "side", "near")
+    return merged(matches.union(again).filter(enough))
 
 
 def merged(matches: DataFrame) -> DataFrame:
