@@ -62,9 +62,9 @@ def as_array(text: Column, array_type: T.ArrayType) -> Column:
 
 
 def integer_text(c: Column) -> Column:
-    """A number written bare or quoted, as bigint; NULL unless it is an integer."""
+    """A number written bare or quoted, as bigint; NULL unless it is an integer that fits."""
     t = F.trim(c)
-    return F.when(t.rlike(r"^-?[0-9]{1,18}$"), t.cast("bigint"))
+    return F.when(t.rlike(r"^-?[0-9]+$"), t.try_cast("bigint"))
 
 
 def strip_brackets(message: Column) -> Column:

@@ -69,21 +69,25 @@ def match_legacy_grades(ledger: DataFrame, legacy: DataFrame,
 
 def dedupe_legacy_matches(matches: DataFrame) -> DataFrame:
     """One row per (email, custom section, grade, grade date), keeping the lowest ledger id
-    (then least last and first name), with a record key and a position in report order."""
+    (then least last and first name), with a record key."""
     key = ["email", "customsectionnumber", "grade", "gradedate"]
     carry = ["sid", "lastname", "firstname", "department", "legacy_coursenumber", "x_number"]
     best = F.min_by(F.struct(*carry), F.struct("sid", "lastname", "firstname",
                                                 "department", "legacy_coursenumber"))
     d = matches.groupBy(*key).agg(best.alias("_b")).select(*key, "_b.*")
-    d = d.withColumn(
+    return d.withColumn(
         "uniqer",
         F.concat(F.col("email"), F.lit("_"), F.col("customsectionnumber"), F.lit("_"),
                  F.col("grade"), F.lit("_"), F.col("gradedate")),
     )
+
+
+def number_legacy_matches(kept: DataFrame) -> DataFrame:
+    """Deduplicated matches with their position in report order."""
     order = [F.col(c).asc_nulls_first() for c in (
         "lastname", "firstname", "email", "department", "legacy_coursenumber", "sid",
         "customsectionnumber", "grade", "gradedate")]
-    numbered = number_within(d, [], order, name="pos")
+    numbered = number_within(kept, [], order, name="pos")
     return numbered.select(
         "uniqer", "sid", "email", "lastname", "firstname", "department", "legacy_coursenumber",
         "x_number", "customsectionnumber", "grade", "gradedate", "pos",

@@ -137,31 +137,31 @@ def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BR
     dims = courses.select(F.col("id").alias("courseid"), "idnumber",
                           F.col("category_name").alias("cat_name"))
     items = program_items(t.grade_items, courses)
-    evidence = letter_evidence(t, cfg, items).filter(F.col("branch").isin(list(branches)))
+    cutoff = cfg.letter_cutoff
+    is_assignment = F.col("branch") == BRANCH_ASSIGNMENT
+    evidence = letter_evidence(t, cfg, items).filter(F.col("branch").isin(list(branches))).filter(
+        is_assignment | changed_since(cutoff, F.col("recent_a"), F.col("recent_b")))
     totals = course_totals(items, t.grade_grades).filter(
         F.col("total").isNotNull() & (F.col("total") >= 0)
     ).select("courseid", "userid", "total", "total_max", "total_time")
-    roster = enrolled_roster(t.enrolments, t.learners, cfg.registrar_method).select(
+    recent = evidence.join(totals, ["courseid", "userid"]).filter(
+        ~is_assignment | changed_since(cutoff, F.col("recent_a"), F.col("total_time")))
+    in_program = dims.select("courseid")
+    roster = enrolled_roster(t.enrolments.join(in_program, "courseid", "left_semi"), t.learners,
+                             cfg.registrar_method).select(
         "courseid", "userid", "x_number", "has_sis")
     accounts = t.learners.filter(F.col("deleted") == 0).select(
         F.col("id").alias("userid"),
         (F.col("idnumber").isNotNull() & (F.col("idnumber") != "")).alias("has_idnumber"))
     completed = t.completions.filter(
         (F.col("kind") == "course") & F.col("timecompleted").isNotNull()
-    ).groupBy("courseid", "userid").agg(
+    ).join(in_program, "courseid", "left_semi").groupBy("courseid", "userid").agg(
         F.max(F.coalesce(F.col("reaggregate") == 0, F.lit(False))).alias("settled"))
-    cutoff = cfg.letter_cutoff
-    is_assignment = F.col("branch") == BRANCH_ASSIGNMENT
     rules = F.when(
-        is_assignment,
-        F.col("has_sis") & F.col("settled") & F.lit(has_site)
-        & changed_since(cutoff, F.col("recent_a"), F.col("total_time")),
-    ).otherwise(
-        F.col("has_idnumber") & changed_since(cutoff, F.col("recent_a"), F.col("recent_b"))
-    )
+        is_assignment, F.col("has_sis") & F.col("settled") & F.lit(has_site)
+    ).otherwise(F.col("has_idnumber"))
     rows = (
-        evidence.join(dims, "courseid")
-        .join(totals, ["courseid", "userid"])
+        recent.join(dims, "courseid")
         .join(roster, ["courseid", "userid"])
         .join(accounts, "userid")
         .join(completed, ["courseid", "userid"])
@@ -243,15 +243,16 @@ def pass_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame
     totals = course_totals(items, t.grade_grades).filter(
         F.coalesce(reaches(F.col("total"), F.col("total_max"), pct), F.lit(False))
     )
-    roster = enrolled_roster(t.enrolments, t.learners, cfg.registrar_method).filter(
+    in_program = t.enrolments.join(courses.select("courseid"), "courseid", "left_semi")
+    roster = enrolled_roster(in_program, t.learners, cfg.registrar_method).filter(
         F.col("has_sis")
     ).select("courseid", "userid", "x_number")
     rows = (
         finals.join(courses, "courseid")
         .join(totals, ["courseid", "userid"])
-        .join(roster, ["courseid", "userid"])
         .filter(changed_since(cfg.pass_cutoff, F.col("completion_time"), F.col("item_time"),
                               F.col("total_time")))
+        .join(roster, ["courseid", "userid"])
     )
     shaped = _shape(
         rows, F.lit(None).cast("string"), F.col("total"), F.lit("Pass"),

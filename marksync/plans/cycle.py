@@ -3,6 +3,8 @@ replay of the registrar's replies that shows how the backlog shrinks."""
 
 from __future__ import annotations
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -98,9 +100,16 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     return a.join(before, same, "left_anti").select(F.col("_a_id").alias("id"))
 
 
-def reconcile(spark: SparkSession, t: Tables, out_dir: str, cfg: Config = DEFAULT,
-              max_rounds: int = 10) -> tuple[DataFrame, DataFrame]:
-    """Runs :func:`cycle_once` until no ledger row changes (or ``max_rounds``).
+def fingerprint(ledger: DataFrame) -> tuple:
+    """Row count and sum of row hashes, equal for equal ledgers."""
+    row = F.xxhash64(*[F.col(c) for c in LEDGER_COLUMNS]).cast("decimal(38,0)")
+    return tuple(ledger.agg(F.count(F.lit(1)), F.sum(row)).first())
+
+
+def reconcile(spark: SparkSession, t: Tables, out_dir: str,
+              cfg: Config = DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Runs :func:`cycle_once` until no ledger row changes. Raises an error if an earlier state
+    of the ledger comes back, since the cycle would then go on for ever.
 
     Every round's ledger is written as a version, which cuts the lineage, and the number of
     changed rows is counted from the stored versions. Returns the final ledger and a
@@ -108,13 +117,18 @@ def reconcile(spark: SparkSession, t: Tables, out_dir: str, cfg: Config = DEFAUL
     """
     ledger = t.ledger
     rounds = []
-    for i in range(1, max_rounds + 1):
+    seen = {fingerprint(ledger)}
+    for i in itertools.count(1):
         nxt = write_table(cycle_once(t.replace(ledger=ledger), cfg), f"{out_dir}/ledger/{i:04d}")
         changed = changed_rows(ledger, nxt).count()
         rounds.append((i, changed))
         ledger = nxt
         if changed == 0:
             break
+        state = fingerprint(nxt)
+        if state in seen:
+            raise RuntimeError(f"round {i} brings back an earlier state of the ledger")
+        seen.add(state)
     summary = spark.createDataFrame(rounds, "round int, changed_rows bigint")
     return ledger, write_table(summary, f"{out_dir}/rounds")
 

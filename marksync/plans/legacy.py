@@ -76,7 +76,8 @@ def match_legacy_grades(spark: SparkSession, tables_dir: str, cfg: Config = DEFA
 
 def dedupe_legacy_matches(spark: SparkSession, tables_dir: str,
                           cfg: Config = DEFAULT) -> DataFrame:
-    return K.dedupe_legacy_matches(legacy_matches(Tables(spark, tables_dir)))
+    kept = K.dedupe_legacy_matches(legacy_matches(Tables(spark, tables_dir)))
+    return K.number_legacy_matches(kept)
 
 
 def legacy_mismatches(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:

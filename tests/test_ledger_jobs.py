@@ -4,6 +4,7 @@ day-by-day replay matches settling one day at a time; the full cycle reaches a f
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import diff, rows_of
@@ -13,6 +14,7 @@ from marksync.operators import ledger as L
 from marksync.operators import replies as R
 from marksync.plans import backlog, courses, cycle
 from marksync.sources.schemas import LEDGER_COLUMNS
+from marksync.session import new_run_dir
 from marksync.sources.tables import Tables
 
 
@@ -152,3 +154,12 @@ def test_backlog_worklist_order(spark, small_dir):
         return tuple((v is not None, v) for v in (r.coursenumber, r.sectionnumber, r.x_number,
                                                   r.id))
     assert [key(r) for r in ordered] == sorted(key(r) for r in rows)
+
+
+def test_reconcile_stops_when_a_state_comes_back(spark, small_dir, monkeypatch):
+    t = Tables(spark, small_dir)
+    flip = F.when(F.col("undostatus") == 1, 0).otherwise(1).cast("int")
+    monkeypatch.setattr(cycle, "cycle_once", lambda tt, cfg: tt.ledger.withColumn("undostatus", flip))
+    ones = t.replace(ledger=t.ledger.withColumn("undostatus", F.lit(1).cast("int")))
+    with pytest.raises(RuntimeError, match="earlier state"):
+        cycle.reconcile(spark, ones, new_run_dir(spark, "test_reconcile_repeats"))

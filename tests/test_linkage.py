@@ -22,8 +22,8 @@ def test_begin_with_search_matches_brute_force(spark, mid_dir):
 
 def test_dedupe_positions_follow_report_order(spark, mid_dir):
     t = Tables(spark, mid_dir)
-    rows = K.dedupe_legacy_matches(
-        K.match_legacy_grades(t.ledger, t.legacy_grades, t.legacy_enrolments)).collect()
+    rows = K.number_legacy_matches(K.dedupe_legacy_matches(
+        K.match_legacy_grades(t.ledger, t.legacy_grades, t.legacy_enrolments))).collect()
     assert rows
     ordered = sorted(rows, key=lambda r: r.pos)
     assert [r.pos for r in ordered] == list(range(1, len(rows) + 1))

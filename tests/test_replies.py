@@ -4,6 +4,9 @@ made up for the tests."""
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from marksync.functions.replies import integer_text
 from marksync.operators import replies as R
 from marksync.sources.schemas import SCHEMAS
 
@@ -134,3 +137,9 @@ def test_resolution_drift(spark):
     got = [(r.sectionnumber, r.resolved_replies, r.csobjectids)
            for r in R.resolution_drift(replies(spark, rows)).collect()]
     assert got == [("001", 2, [7, 9])]
+
+
+def test_ids_may_fill_a_bigint(spark):
+    texts = ["1234567890123456789", " 42 ", "9223372036854775807", "9223372036854775808", "1.5", "", None]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(integer_text(F.col("t"))).collect()
+    assert [r[0] for r in rows] == [1234567890123456789, 42, 2**63 - 1, None, None, None, None]

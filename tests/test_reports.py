@@ -67,3 +67,18 @@ def test_global_numbering(spark):
     df = spark.range(0, 500).select((F.col("id") * 7 % 500).alias("x")).repartition(5)
     got = sorted((r.x, r.pos) for r in number_within(df, [], [F.col("x")], "pos").collect())
     assert got == [(i, i + 1) for i in range(500)]
+
+
+def test_numbering_keeps_every_row_of_a_large_table(spark):
+    """A hot group, and a column outside the sort order, over more rows than are sampled for the
+    range bounds."""
+    n = 1_200_000
+    df = spark.range(0, n, 1, 12).select(
+        F.when(F.col("id") % 3 == 0, "hot").otherwise(F.concat(F.lit("k"), F.col("id") % 50)).alias("k"),
+        F.xxhash64("id").alias("x"), F.concat(F.lit("body "), "id").alias("body"))
+    numbered = number_within(df, ["k"], [F.col("x").asc()])
+    per_key = numbered.groupBy("k").agg(
+        F.count("*").alias("n"), F.count_distinct("seq").alias("d"), F.min("seq").alias("low"),
+        F.max("seq").alias("high"), F.count_distinct("body").alias("bodies")).collect()
+    assert sum(r.n for r in per_key) == n
+    assert all(r.low == 1 and r.high == r.n == r.d == r.bodies for r in per_key)

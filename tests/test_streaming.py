@@ -79,3 +79,26 @@ def test_dedupe_and_hourly(spark, mid_dir):
     want = SR.hourly_counts(R.distinct_replies(t.registrar_replies))
     assert rows_of(hourly) == rows_of(want.select(*hourly.columns))
     assert hourly.filter(F.minute("hour_start") != 0).count() == 0
+
+
+def test_a_grade_changed_back_is_sent_again(spark, small_dir, tmp_path):
+    """Totals that go from a B to an A and back, in three batches with a restart after each."""
+    t = Tables(spark, small_dir)
+    folder = split_copy(spark, small_dir, str(tmp_path / "tables"), "grade_grades", 1)
+    want = P.letter_postings(Tables(spark, folder), DEFAULT.all_time())
+    one = want.filter("finallettergrade in ('A', 'B', 'C', 'D')").orderBy("uniqer").first()
+    items = t.grade_items.filter((F.col("itemtype") == "course") & (F.col("courseid") == one.courseid))
+    learner = t.learners.filter(F.col("x_number") == one.x_number).select(F.col("id").alias("userid"))
+    totals = t.grade_grades.join(items.select(F.col("id").alias("itemid")), "itemid", "left_semi").join(
+        learner, "userid", "left_semi")
+    scored = {k: F.lit(v).cast("decimal(10,5)") for k, v in (("first", 0), ("second", 100), ("third", 0))}
+    out = run_dir(spark, "changed_back")
+    sent = []
+    SP.incremental_letter_postings(spark, folder, out)
+    for name, grade in scored.items():
+        changed = totals.withColumn("finalgrade", F.when(F.lit(name == "second"), F.col("rawgrademax")).otherwise(grade))
+        changed.select(t.grade_grades.columns).coalesce(1).write.mode("append").parquet(f"{folder}/grade_grades.parquet")
+        before = SP.outbox(spark, out).count()
+        SP.incremental_letter_postings(spark, folder, out)
+        sent.append(SP.outbox(spark, out).count() - before)
+    assert all(n >= 1 for n in sent), sent
