@@ -9,16 +9,17 @@ those of the same length.
 
 from __future__ import annotations
 
+import base64
 import os
+from array import array
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from marksync.llm.running import running_sum
 from marksync.llm.words import columns, owners, text_slices
@@ -26,61 +27,37 @@ from marksync.session import new_run_dir
 
 MAX_TOKENS = 2048
 END_ID = 0
-TOKENIZER_FILE = "byte_bpe_50k.json"
+TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+END_OF_TEXT = "<|endoftext|>"
 PIECES = "doc_id long, piece int, start long, length long, tokens binary"
 SLOTS = "at_length long, first_rank long, last_rank long, first_sequence long, per_sequence long, at_offset long"
-#: White space before a space: the space then belongs to the run before it, not to the next word.
-SPACE_RUN = r"[\s\x0b\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}] "
 
 
-def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The indices of several ranges, one after another."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
+def read_encoding(file: str) -> tiktoken.Encoding:
+    """The byte-level tokeniser of a file of base64 pieces and ranks. Its one special token follows
+    the last rank."""
+    with open(file, "rb") as lines:
+        ranks = {base64.b64decode(piece): int(rank) for piece, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: len(ranks)})
 
-def token_ids(texts: pa.Array, tokenizer: Tokenizer, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts, each followed by ``end_id``, and where each text's ids begin.
 
-    Byte-level vocabularies never join a word to the one before it, so texts are split before every
-    single space and each distinct part is encoded once. Texts with longer runs of white space stay
-    whole.
-    """
-    texts = pc.fill_null(texts, "")
-    whole = pc.match_substring_regex(texts, SPACE_RUN)
-    parts = pc.if_else(whole, pa.scalar(None, pa.list_(pa.string())), pc.split_pattern(texts, " "))
-    counts = pc.fill_null(pc.list_value_length(parts), 1).to_numpy().astype(np.int64)
-    offsets = np.append(0, np.cumsum(counts))
-    is_whole = whole.to_numpy(zero_copy_only=False)
-    split = pc.list_flatten(parts).dictionary_encode()
-    # Twice the code of a part, plus one where a space precedes it; whole texts get codes of their own.
-    codes = np.empty(offsets[-1], np.int64)
-    inner = np.ones(offsets[-1], bool)
-    inner[offsets[:-1][is_whole]] = False
-    first = np.zeros(offsets[-1], bool)
-    first[offsets[:-1]] = True
-    codes[inner] = 2 * split.indices.to_numpy().astype(np.int64) + ~first[inner]
-    codes[~inner] = 2 * len(split.dictionary) + np.arange(is_whole.sum())
-    used, codes = np.unique(codes, return_inverse=True)
-    words = split.dictionary.to_pylist()
-    long_texts = texts.filter(whole).to_pylist()
-    distinct = [(" " if c % 2 else "") + words[c // 2] if c < 2 * len(words) else long_texts[c - 2 * len(words)]
-                for c in used.tolist()]
-    found = [e.ids for e in tokenizer.encode_batch_fast(distinct, add_special_tokens=False)]
-    sizes = np.fromiter(map(len, found), np.int64, len(found))
-    vocabulary = np.fromiter((i for ids in found for i in ids), np.uint32, sizes.sum())
-    ids = vocabulary[gather((np.cumsum(sizes) - sizes)[codes], sizes[codes])]
-    ends = np.append(0, np.cumsum(sizes[codes]))[offsets]
-    out = np.full(len(ids) + len(texts), end_id, np.uint32)
-    out[np.arange(len(ids)) + np.repeat(np.arange(len(texts)), np.diff(ends))] = ids
-    return out, ends + np.arange(len(ends))
+def token_ids(texts: pa.Array, encoding: tiktoken.Encoding, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts, each followed by ``end_id``, and where each text's ids begin."""
+    flat, offsets = array("I"), np.zeros(len(texts) + 1, np.int64)
+    for i, text in enumerate(texts.to_pylist()):
+        if text:
+            flat.extend(encoding.encode(text, allowed_special="all") if END_OF_TEXT in text else encoding.encode_ordinary(text))
+        flat.append(end_id)
+        offsets[i + 1] = len(flat)
+    return np.frombuffer(flat, np.uint32) if flat else np.zeros(0, np.uint32), offsets
 
 
 def cut(batches: Iterator[pa.RecordBatch], tokenizer_file: str, max_tokens: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    for batch in text_slices(batches, max_bytes=4_000_000):
-        ids, offsets = token_ids(batch.column("text"), tokenizer, end_id)
+    encoding = read_encoding(tokenizer_file)
+    for batch in text_slices(batches):
+        ids, offsets = token_ids(batch.column("text"), encoding, end_id)
         n_pieces = -(-np.diff(offsets) // max_tokens)
         pieces = np.append(0, np.cumsum(n_pieces))
         of = owners(pieces)
