@@ -8,7 +8,7 @@ rate, and at time 1 all have reached their targets together, which is where the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksync.llm.running import running_sum
@@ -40,28 +40,31 @@ def source_targets(sizes: DataFrame, max_repeats: int = MAX_REPEATS) -> DataFram
                          .cast("double").alias("target"))
 
 
+def word_count() -> Column:
+    """``size``: the words of ``text``, 0 if it is null."""
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")
+
+
 def schedule(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` (doc_id, text, source, ...) plus ``size`` in words, ``source_size``, ``target``,
-    ``finish``, the virtual time at which the document is first through, ``lap``, the time that the
+    """``docs`` (doc_id, source, size, ...) plus ``source_size``, ``target``, ``finish``, the virtual time at which the document is first through, ``lap``, the time that the
     source takes to send all its documents once, and ``copies``, how often the mix takes it.
 
     A document belongs to the mix if more than half of it is through at time 1, which keeps every
-    source within half a document of its target. Null and empty texts have size 0, finish with the
-    document before them and cost nothing. Equal rows are documents of their own. Columns of
+    source within half a document of its target. Documents of size 0 finish with the one before them
+    and cost nothing. Equal rows are documents of their own. Columns of
     ``docs`` that have one of the new names are replaced.
     """
-    new = ["size", "source_size", "target", "finish", "lap", "copies"]
+    new = ["source_size", "target", "finish", "lap", "copies"]
     docs = docs.drop(*new)
-    sized = docs.withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    slim = sized.withColumn("_turn", F.xxhash64("doc_id", F.lit(seed)))
-    sizes = slim.groupBy("source").agg(F.sum("size").alias("source_size"))
+    shuffled = docs.withColumn("_turn", F.xxhash64("doc_id", F.lit(seed)))
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sizes, max_repeats).withColumnRenamed("source", "_source")
-    queued = running_sum(slim, ["source"], "_turn", "size", "_sent", docs.count(), ["doc_id", "size"])
+    queued = running_sum(shuffled, ["source"], "_turn", "size", "_sent", docs.count(), ["doc_id", "size"])
     joined = queued.join(targets, queued["source"].eqNullSafe(targets["_source"]))
     middle = F.col("_sent") - F.col("size") / 2
     copies = F.ceil((F.col("target") - middle) / F.col("source_size"))
     return joined.select(
-        *docs.columns, "size", "source_size", "target", F.try_divide("_sent", "target").alias("finish"),
+        *docs.columns, "source_size", "target", F.try_divide("_sent", "target").alias("finish"),
         F.try_divide("source_size", "target").alias("lap"),
         F.when(F.col("source_size") > 0, F.greatest(F.lit(0), F.least(F.lit(max_repeats), copies)))
         .otherwise(1).cast("int").alias("copies"))
@@ -70,11 +73,12 @@ def schedule(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) ->
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
     """The mix itself: the columns of ``docs``, one row for each time a document is taken, sorted by
     virtual finish time."""
-    taken = schedule(docs, seed).filter("copies > 0").withColumn("_lap", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return taken.orderBy(F.col("finish") + F.col("_lap") * F.col("lap"), "doc_id").select(*docs.columns)
+    whole = docs.select("doc_id", "source", word_count(), F.struct(*docs.columns).alias("_row"))
+    taken = schedule(whole, seed).filter("copies > 0").withColumn("_lap", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    return taken.orderBy(F.col("finish") + F.col("_lap") * F.col("lap"), "doc_id").select("_row.*")
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and what its source should come to."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", "text")
+    docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", word_count())
     return schedule(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")

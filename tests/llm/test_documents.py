@@ -136,7 +136,7 @@ def test_packing(docs, rows, empty):
 
 
 def test_mixing(docs, rows, empty):
-    found = mixing.schedule(docs).collect()
+    found = mixing.schedule(docs.select("doc_id", "source", mixing.word_count())).collect()
     sizes = Counter()
     for i, text, _, source in rows:
         sizes[source] += len(words(text))
@@ -155,7 +155,9 @@ def test_mixing(docs, rows, empty):
         assert r.target == pytest.approx(targets[r.source]) and 0 <= r.copies <= 3
         taken[r.source] += r.size * r.copies
     assert all(abs(taken[s] - targets[s]) <= max(r.size for r in found if r.source == s) for s in order)
-    assert mixing.mix(docs).count() == sum(r.copies for r in found)
+    mixed = mixing.mix(docs).collect()
+    assert len(mixed) == sum(r.copies for r in found)
+    assert {r["size"] for r in mixed} == {7}  # a column of the table's own
     assert mixing.mix(empty).count() == 0
 
 
