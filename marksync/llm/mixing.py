@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marksync.llm.components import stored
 from marksync.llm.running import running_sum
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -46,8 +47,10 @@ def word_count() -> Column:
 
 
 def schedule(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` (doc_id, source, size, ...) plus ``source_size``, ``target``, ``finish``, the virtual time at which the document is first through, ``lap``, the time that the
-    source takes to send all its documents once, and ``copies``, how often the mix takes it.
+    """``docs`` (doc_id, source, size, ...) plus ``source_size``, ``target``, ``finish``, the virtual
+    time at which the document is first through, ``lap``, the time that the source takes to send all
+    its documents once, and ``copies``, how often the mix takes it. Reads ``docs`` several times, so
+    it should be a stored table.
 
     A document belongs to the mix if more than half of it is through at time 1, which keeps every
     source within half a document of its target. Documents of size 0 finish with the one before them
@@ -81,4 +84,4 @@ def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and what its source should come to."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", word_count())
-    return schedule(docs).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+    return schedule(stored(docs, "sizes")).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
