@@ -20,7 +20,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.llm.components import stored
 from marksync.llm.words import columns, text_slices
 
 #: Elements without article text.
@@ -162,12 +161,13 @@ def extract(pages: DataFrame) -> DataFrame:
     by a line feed. A null or empty page has an empty text. Pages without a URL count as one host.
     Equal pages don't count as neighbours, so copies keep their text. Pages are sorted across tasks;
     the first of a task has only the page after it to compare with, the last only the one before.
+    Pages are parsed twice, once to find the ranges of the sort: that takes less than storing lines.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parts = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                          F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1).alias("host"),
                          F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*://[^/?#]*)?([^?#]*)", 1).alias("path"), F.col("html").cast("string"))
-    lines = stored(parts.mapInArrow(parse, LINES), "lines")
+    lines = parts.mapInArrow(parse, LINES)
     order = ["host", "path", "page_id"]
     return lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(difference, TEXTS)
 
