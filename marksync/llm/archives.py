@@ -1,8 +1,8 @@
 """Web archives (WARC) as tables of chunks.
 
-Pages are written as WARC/1.1 files, one set per task. Archives are read as a stream: a payload of
-any size becomes rows of a record id and a chunk number, each with the digest of the payload up to
-there, so no task ever holds a whole record.
+Pages are written as WARC/1.1 files, one set per task, with each record compressed on its own.
+Archives are read as a stream: a payload of any size becomes rows of a record id and a chunk number,
+each with the digest of the payload up to there, so no reading task ever holds a whole record.
 
 Files are opened through Arrow's file systems, which take the same addresses as Spark for local
 folders, HDFS, S3 and others.
@@ -11,6 +11,7 @@ folders, HDFS, S3 and others.
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import io
 import re
@@ -28,6 +29,7 @@ from marksync.llm.words import columns, text_slices
 from marksync.session import new_run_dir
 
 FILE_BYTES = 256_000_000
+GZIP_LEVEL = 1
 CHUNK_BYTES = 1_000_000
 DATE = "1970-01-01T00:00:00Z"
 RECORD_ID = "urn:page:"
@@ -81,9 +83,10 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
         for batch in text_slices(batches, "html"):
             for row in batch.to_pylist():
                 if out is None:
-                    name, records = f"{uuid.uuid4().hex}.warc", 0
-                    out = files.open_output_stream(f"{root}/{name}")
-                out.write(record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"], date))
+                    name, records = f"{uuid.uuid4().hex}.warc.gz", 0
+                    out = files.open_output_stream(f"{root}/{name}", compression=None)
+                data = record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"], date)
+                out.write(gzip.compress(data, GZIP_LEVEL, mtime=0))
                 records += 1
                 if out.tell() >= FILE_BYTES:
                     out.close()
@@ -147,7 +150,8 @@ def chunks_of(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[dict
 
 
 def read_archives(files: DataFrame) -> DataFrame:
-    """The chunks of the archives whose ``path`` is in ``files``. Each file is read by one task."""
+    """The chunks of the archives whose ``path`` is in ``files``, compressed if it ends in .gz.
+    Each file is read by one task."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("record_type", pa.string()), ("url", pa.string()), ("refers_to", pa.int64()),
