@@ -81,21 +81,34 @@ def test_near_duplicates(docs, rows, empty):
     for i, text, *_ in rows:
         own = words(text)
         sets[i] = {tuple(own[k:k + 5]) for k in range(len(own) - 4)} or ({tuple(own)} if own else set())
-    least = {i: i for i in sets}
-    changed = True
-    while changed:
-        changed = False
-        for a in sets:
-            for b in sets:
-                if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and least[a] > least[b]:
-                    least[a], changed = least[b], True
+
+    def components(min_percent):
+        least = {i: i for i in sets}
+        changed = True
+        while changed:
+            changed = False
+            for a in sets:
+                for b in sets:
+                    if sets[a] and 100 * len(sets[a] & sets[b]) >= min_percent * len(sets[a] | sets[b]) and least[a] > least[b]:
+                        least[a], changed = least[b], True
+        return least
+
+    least = components(85)
     found = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates.near_duplicates(docs).collect()}
     assert found == {i: (len(sets[i]), least[i]) for i in sets}
     kept = [r.doc_id for r in near_duplicates.drop_near_duplicates(docs.union(docs)).collect()]
-    assert sorted(kept) == sorted(set(least.values()))
+    assert sorted(kept) == sorted(set(components(80).values()))
     assert near_duplicates.near_duplicates(empty).count() == 0
 
 
+def test_copies_with_four_fifths_in_common_are_dropped(spark):
+    own = [f"w{i}" for i in range(58)]
+    edited = [*own[:29], "edited", *own[30:]]  # 49 of 59 shingles in common: 0.83
+    docs = spark.createDataFrame([(1, " ".join(own)), (2, " ".join(edited))], "doc_id long, text string")
+    assert [r.doc_id for r in near_duplicates.drop_near_duplicates(docs).collect()] == [1]
+    assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {1, 2}
+
+
 def test_repeated_passages(docs, rows, empty):
     first, repeated = {}, defaultdict(set)
     for i, text, *_ in rows:
