@@ -3,13 +3,14 @@
 Of all suffixes of the documents' word sequences, only those at minimiser positions are kept: where
 the hash of the next ``PREFIX_WORDS`` words is the least within ``WINDOW`` positions. The choice
 depends on the words alone, so every passage of ``MIN_WORDS`` words holds the same chosen suffixes
-wherever it occurs. Sorted by their first words, suffixes that begin alike are neighbours. Each is
-compared with the first occurrence in the corpus, and the match is extended to the left and to the
-right by the words around it.
-
-A suffix carries one byte for each word around it, enough to extend a match by the ``WINDOW`` - 1
-words that can lie between the last chosen suffix and the end of a passage. A byte can agree by
-chance, so one span end in 256 may be a word too far out.
+wherever it occurs. Each is responsible for the passages in which its hash is the least, and knows
+the words around it that these reach. Suffixes that begin alike are compared with the first
+occurrence in the corpus, and the match is extended to the left and to the right by those words.
+Passages that the first occurrence doesn't share may still occur elsewhere, so each of them is then
+looked up by all its words.
+
+A suffix carries two bytes for each word around it. They can agree by chance, so one span end in
+65,536 may be a word too far out.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from marksync.llm.components import stored
-from marksync.llm.words import columns, inside, owners, text_slices, window_hashes, word_hashes
+from marksync.llm.words import columns, inside, mixed, owners, text_slices, window_hashes, word_hashes
 
 MIN_WORDS = 50
 PREFIX_WORDS = 32
 WINDOW = MIN_WORDS - PREFIX_WORDS + 1
 REACH = WINDOW - 1
 SUFFIXES = "start long, doc_id long, position int, before binary, after binary"
-MATCHES = "start long, doc_id long, position int, first_doc_id long, left long, right long"
+SPANS = "doc_id long, first_word long, end_word long, first_doc_id long, passage long"
+#: Odd multipliers of the words before and after a suffix in the hash of a passage.
+WEIGHTS = mixed(np.arange(1, 2 * REACH + 1, dtype=np.uint64)).reshape(2, REACH) | np.uint64(1)
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
@@ -44,67 +47,93 @@ def sliding(values: np.ndarray, size: int, pick: np.ufunc) -> np.ndarray:
     return pick(values[:len(values) - (size - width)], values[size - width:]) if size > width else values
 
 
-def chosen_positions(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Minimiser positions of the texts whose words have these hashes."""
+def chosen_positions(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Minimiser positions of the texts whose words have these hashes, and how many words before the
+    suffix and after its first ``PREFIX_WORDS`` belong to passages in which its hash is the least,
+    the first of equal ones."""
     top = np.uint64(2**64 - 1)
     values = np.where(inside(offsets, PREFIX_WORDS), window_hashes(hashes, PREFIX_WORDS) >> np.uint64(1), top)
     padded = np.concatenate([np.full(REACH, top), values, np.full(REACH, top)])
     least = sliding(padded, WINDOW, np.minimum)
-    return np.flatnonzero((values == sliding(np.where(least == top, 0, least), WINDOW, np.maximum)) & (values != top))
+    at = np.flatnonzero((values == sliding(np.where(least == top, 0, least), WINDOW, np.maximum)) & (values != top))
+    of = owners(offsets)[at]
+    left = np.minimum(at - offsets[of], REACH)
+    right = np.minimum(offsets[of + 1] - PREFIX_WORDS - at, REACH)
+    for step in range(1, WINDOW):
+        gap = at[step:] - at[:-step]
+        close = gap <= REACH
+        if not close.any():
+            break
+        falls = values[at[step:]] < values[at[:-step]]
+        left[step:] = np.where(close & ~falls, np.minimum(left[step:], gap - 1), left[step:])
+        right[:-step] = np.where(close & falls, np.minimum(right[:-step], gap - 1), right[:-step])
+    full = left + right >= REACH
+    return at[full], left[full], right[full]
 
 
 def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The chosen suffixes: a hash of the first ``PREFIX_WORDS`` words, and the words around them,
-    nearest first, as a byte each; 0 stands for the end of the text."""
+    """The chosen suffixes: a hash of the first ``PREFIX_WORDS`` words, and the words around them that
+    their passages reach, nearest first, as two bytes each; 0 stands for no more words."""
     for batch in text_slices(batches):
         hashes, offsets = word_hashes(batch.column("text"))
-        at = chosen_positions(hashes, offsets)
+        at, left, right = chosen_positions(hashes, offsets)
         of = owners(offsets)[at]
-        marks = np.maximum(hashes.astype(np.uint8), 1)
+        marks = np.append(np.maximum(hashes.astype(np.uint16), 1), np.uint16(0))
         reach = np.arange(REACH)
-        left = at[:, None] - 1 - reach
-        right = at[:, None] + PREFIX_WORDS + reach
-        before = np.where(left >= offsets[of][:, None], marks[np.maximum(left, 0)] if len(at) else 0, 0).astype(np.uint8)
-        after = np.where(right < offsets[of + 1][:, None], marks[np.minimum(right, len(marks) - 1)] if len(at) else 0, 0).astype(np.uint8)
+        before = marks[np.where(reach < left[:, None], at[:, None] - 1 - reach, -1)]
+        after = marks[np.where(reach < right[:, None], at[:, None] + PREFIX_WORDS + reach, -1)]
         yield columns(SUFFIXES, window_hashes(hashes, PREFIX_WORDS)[at].view(np.int64), batch.column("doc_id").take(pa.array(of)),
                       (at - offsets[of]).astype(np.int32), fixed(before), fixed(after))
 
 
 def fixed(rows: np.ndarray) -> pa.Array:
-    """A binary value of each row of bytes."""
-    edges = (np.arange(len(rows) + 1) * REACH).astype(np.int32)
+    """A binary value of each row of words."""
+    edges = (np.arange(len(rows) + 1) * REACH * rows.itemsize).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(edges), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
 def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many words next to two equal beginnings agree as well, to the left and to the right."""
+    """Each suffix's span in common with the first occurrence of its beginning, if it holds a passage.
+    Where there are further occurrences, also each passage of ``MIN_WORDS`` words that the first one
+    doesn't share, with a hash of its words as ``passage``."""
     for batch in batches:
-        def agreeing(side: str, batch: pa.RecordBatch = batch) -> np.ndarray:
-            one, other = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(-1, REACH)
-                          for c in (side, f"first_{side}"))
-            return np.logical_and.accumulate((one == other) & (one > 0), axis=1).sum(axis=1)
-
-        yield columns(MATCHES, *batch.select(["start", "doc_id", "position", "first_doc_id"]).columns,
-                      agreeing("before"), agreeing("after"))
-
-
-def compared(suffixes: DataFrame, members: DataFrame, *key: str) -> DataFrame:
-    """Each of ``suffixes`` matched with the first occurrence of its ``key`` among ``members``; first
-    occurrences have no row."""
-    first = members.groupBy(*key).agg(F.min(F.struct("doc_id", "position", "before", "after")).alias("first"))
-    pairs = suffixes.join(first, list(key)).filter("doc_id != first.doc_id or position != first.position").select(
-        "start", "doc_id", "position", "before", "after", F.col("first.doc_id").alias("first_doc_id"),
-        F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"))
-    return pairs.mapInArrow(extend, MATCHES)
-
-
-def with_sides(suffixes: DataFrame) -> DataFrame:
-    """Each suffix twice, with half of the words that a match needs around it: those before it, and
-    those after it. Two suffixes of one passage agree in at least one of the halves."""
-    half = REACH // 2
-    sides = F.array(F.struct(F.lit("before").alias("side"), F.substring("before", 1, half).alias("near")),
-                    F.struct(F.lit("after").alias("side"), F.substring("after", 1, half).alias("near")))
-    return suffixes.select("*", F.inline(sides)).filter(~F.contains("near", F.lit(b"\0")))
+        before, after, first_before, first_after = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint16).reshape(-1, REACH)
+                                                    for c in ("before", "after", "first_before", "first_after"))
+        left, right = (np.logical_and.accumulate((one == other) & (one > 0), axis=1).sum(axis=1)
+                       for one, other in ((before, first_before), (after, first_after)))
+        docs, at, first_docs = (batch.column(c).to_numpy() for c in ("doc_id", "position", "first_doc_id"))
+        elsewhere, more = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("elsewhere", "more"))
+        found = np.flatnonzero(elsewhere & (left + right >= REACH))
+        yield columns(SPANS, docs[found], (at - left)[found], (at + PREFIX_WORDS + right)[found], first_docs[found], pa.nulls(len(found), pa.int64()))
+
+        ahead = np.arange(WINDOW)
+        within = (ahead <= (before > 0).sum(axis=1)[:, None]) & (REACH - ahead <= (after > 0).sum(axis=1)[:, None])
+        shared = (ahead <= left[:, None]) & (REACH - ahead <= right[:, None])
+        of, ahead = np.nonzero(within & ~shared & more[:, None])
+        sums = np.zeros((2, len(at), WINDOW), np.uint64)
+        np.cumsum(np.stack([before, after]) * WEIGHTS[:, None], axis=2, out=sums[:, :, 1:])
+        starts = batch.column("start").to_numpy().view(np.uint64)
+        passage = mixed(starts[of] + sums[0, of, ahead] + sums[1, of, REACH - ahead]).view(np.int64)
+        first_word = (at[of] - ahead).astype(np.int64)
+        yield columns(SPANS, docs[of], first_word, first_word + MIN_WORDS, pa.nulls(len(of), pa.int64()), passage)
+
+
+def compared(members: DataFrame) -> DataFrame:
+    """Each suffix of ``members`` compared with the first occurrence of its beginning."""
+    place = F.struct("doc_id", "position", "before", "after")
+    first = members.groupBy("start").agg(F.min(place).alias("first"), (F.count("*") > 2).alias("more"))
+    pairs = members.join(first, "start").filter(place != F.col("first")).select(
+        "start", "doc_id", "position", "before", "after", "more", F.col("first.doc_id").alias("first_doc_id"),
+        F.col("first.before").alias("first_before"), F.col("first.after").alias("first_after"),
+        F.expr("doc_id != first.doc_id or position != first.position").alias("elsewhere"))
+    return pairs.mapInArrow(extend, SPANS)
+
+
+def looked_up(passages: DataFrame) -> DataFrame:
+    """Those of ``passages`` that occur earlier among them, with the document of the first occurrence."""
+    first = passages.groupBy("passage").agg(F.min(F.struct("doc_id", "first_word")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return passages.join(first, "passage").filter("doc_id != first.doc_id or first_word != first.first_word").select(
+        "doc_id", "first_word", "end_word", F.col("first.doc_id").alias("first_doc_id"))
 
 
 def repeated_passages(docs: DataFrame) -> DataFrame:
@@ -119,20 +148,12 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     chosen = texts.mapInArrow(suffixes, SUFFIXES)
     common = chosen.groupBy("start").agg(F.count("*").alias("n")).filter("n > 1").select("start")
     members = stored(chosen.join(common, "start"), "suffixes")
-    matches = stored(compared(members, members, "start"), "matches")
-    enough = F.col("left") + F.col("right") >= MIN_WORDS - PREFIX_WORDS
-    # A suffix may share too little with the first occurrence of its beginning and still share a
-    # passage with a later one, so these are compared again, among those with the same words nearby.
-    short = stored(members.join(matches.filter(~enough).select("start", "doc_id", "position"), ["start", "doc_id", "position"]), "suffixes")
-    around = members.join(short.select("start").distinct(), "start")
-    again = compared(with_sides(short), with_sides(around), "start", "side", "near")
-    return merged(matches.union(again).filter(enough))
-
-
-def merged(matches: DataFrame) -> DataFrame:
-    """The union of each document's matches, as spans that do not touch."""
-    spans = matches.select("doc_id", (F.col("position") - F.col("left")).alias("first_word"),
-                           (F.col("position") + PREFIX_WORDS + F.col("right")).alias("end_word"), "first_doc_id")
+    spans = stored(compared(members), "spans")
+    return merged(spans.filter("passage is null").drop("passage").union(looked_up(spans.filter("passage is not null"))))
+
+
+def merged(spans: DataFrame) -> DataFrame:
+    """The union of each document's spans, as spans that do not touch."""
     before = Window.partitionBy("doc_id").orderBy("first_word", "end_word")
     fresh = F.col("first_word") > F.coalesce(F.max("end_word").over(before.rowsBetween(Window.unboundedPreceding, -1)), F.lit(-1))
     return (spans.withColumn("fresh", fresh.cast("int")).withColumn("span", F.sum("fresh").over(before.rowsBetween(Window.unboundedPreceding, 0)))

@@ -126,6 +126,20 @@ def test_repeated_passages(docs, rows, empty):
     assert passages.cut_repeated_passages(empty).count() == 0
 
 
+def test_passages_shared_only_with_later_copies(spark):
+    """The first document has the beginning of each passage, too short to count; the others have all of it."""
+    rng = random.Random(3)
+    texts = [[], [], []]
+    expected = set()
+    for _ in range(60):
+        shared = [f"w{rng.randrange(10**6)}" for _ in range(52)]
+        for i, n in enumerate((45, 52, 52)):
+            texts[i] += [f"own{i}x{rng.randrange(10**6)}" for _ in range(20)] + shared[:n]
+        expected.add((3, len(texts[2]) - 52, len(texts[2]), 2))
+    docs = spark.createDataFrame([(i + 1, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
+    assert {tuple(r) for r in passages.repeated_passages(docs).collect()} == expected
+
+
 def test_packing(docs, rows, empty):
     file = os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER_FILE)
     encoding = packing.read_encoding(file)
