@@ -13,7 +13,7 @@ import html
 import re
 from bisect import bisect_left
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Sequence, Set
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -32,12 +32,18 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
                    "small span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(["article", "main"])
+#: Elements without article text that some pages put around everything.
+WRAPPERS = frozenset(["form", "fieldset"])
 #: Words of a class, id or role that mark an element as something other than the article.
 NOT_ARTICLE = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner menu nav navbar "
                         "navigation breadcrumb breadcrumbs header footer sidebar aside complementary notice notices cookie cookies "
                         "consent gdpr alert popup modal overlay comment comments reply replies respond discussion disqus related "
                         "recommended share sharing social newsletter subscribe subscription signup login search contentinfo "
                         "copyright disclaimer widget toolbar pagination pager".split())
+#: Those of them that mark comments and adverts, which can be articles of their own.
+BY_OTHERS = frozenset("ad ads advert adverts advertisement advertising sponsor sponsored promo promotion comment comments reply replies "
+                      "respond discussion disqus".split())
+TEASERS = frozenset(["related", "recommended"])
 TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)/?>|<[!?][^>]*>",
                    re.IGNORECASE | re.DOTALL)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -46,19 +52,44 @@ LINES = "page_id long, url string, host string, path string, lines array<string>
 TEXTS = "page_id long, url string, text string"
 
 
-def unwanted(name: str, attributes: str) -> bool:
+def unwanted(name: str, attributes: str) -> int:
+    """0 for an element that can hold article text, 1 for one that does so only if the page's article
+    element stands in it, and 2 for one whose article elements are comments, adverts or teasers."""
     if name in LEFT_OUT:
-        return True
-    marks = " ".join(next(filter(None, m.groups()), "") for m in MARKS.finditer(attributes)) if "=" in attributes else ""
-    return name not in ("html", "body") and any(w.lower() in NOT_ARTICLE for w in WORDS.findall(marks))
+        return 1 if name in WRAPPERS else 2
+    if name in ("html", "body", "main") or "=" not in attributes:
+        return 0
+    marks = " ".join(next(filter(None, m.groups()), "") for m in MARKS.finditer(attributes))
+    found = {w.lower() for w in WORDS.findall(marks)}
+    if name in MAIN:
+        return 2 if found & BY_OTHERS else 0
+    return 2 if found & (BY_OTHERS | TEASERS) else 1 if found & NOT_ARTICLE else 0
 
 
 def page_lines(page: str) -> tuple[list[str], list[bool]]:
-    """The page's lines of text, and whether each stands in an article element."""
+    """The page's lines of text, and whether each stands in an article element.
+
+    An unwanted element is left out with all that it holds, unless that is the page's main element or,
+    where every article element stands in unwanted ones, an article element in the fewest of them."""
+    lines, trusted, articles = cut(page, frozenset())
+    kept: set[int] = set()
+    for name in ("main", "article"):
+        around = [{at for at, _ in out} - kept for found, out in articles
+                  if found == name and (name == "main" or all(at in kept or level == 1 for at, level in out))]
+        fewest = min(map(len, around), default=0)
+        kept.update(*(out for out in around if len(out) == fewest))
+    return cut(page, kept)[:2] if kept else (lines, trusted)
+
+
+def cut(page: str, kept: Set[int]) -> tuple[list[str], list[bool], list[tuple[str, tuple]]]:
+    """The page's lines, whether each stands in an article element, and each article element's name
+    with the unwanted elements around it: where they begin, and how unwanted they are. Elements that
+    begin at ``kept`` are not left out."""
     lines: list[str] = []
     trusted: list[bool] = []
+    articles: list[tuple[str, tuple]] = []
     parts: list[str] = []
-    stack: list[tuple[str, bool, bool]] = []  # open elements: name, left out, in an article
+    stack: list[tuple[str, tuple, bool]] = []  # open elements: name, unwanted ones around, in an article
 
     def end_line() -> None:
         text = " ".join(html.unescape("".join(parts)).split())
@@ -69,7 +100,7 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
 
     at = 0
     for token in TOKEN.finditer(page):
-        out, main = stack[-1][1:] if stack else (False, False)
+        out, main = stack[-1][1:] if stack else ((), False)
         if not out:
             parts.append(page[at:token.start()])
         at = token.end()
@@ -87,12 +118,17 @@ def page_lines(page: str) -> tuple[list[str], list[bool]]:
         elif name not in VOID:
             if name in ("p", "li") and stack and stack[-1][0] == name:
                 stack.pop()
-                out, main = stack[-1][1:] if stack else (False, False)
-            stack.append((name, out or unwanted(name, token[4] or ""), main or name in MAIN))
+                out, main = stack[-1][1:] if stack else ((), False)
+            level = 0 if token.start() in kept else unwanted(name, token[4] or "")
+            if level:
+                out = (*out, (token.start(), level))
+            elif name in MAIN:
+                articles.append((name, out))
+            stack.append((name, out, main or name in MAIN))
     if not (stack and stack[-1][1]):
         parts.append(page[at:])
     end_line()
-    return lines, trusted
+    return lines, trusted, articles
 
 
 def shared_lines(one: Sequence[str], other: Sequence[str]) -> set[int]:

@@ -51,6 +51,18 @@ def test_main_text(spark):
     assert main_text.extract(spark.createDataFrame([], pages.schema)).count() == 0
 
 
+def test_unwanted_elements_around_the_article():
+    def text(page):
+        return main_text.page_lines(page)[0]
+
+    assert text('<div class="content-sidebar-wrap"><main>story</main><div class="sidebar">links</div></div>') == ["story"]
+    assert text('<body><form id="aspnetForm"><div class="menu">menu</div><div><article>story</article></div></form>') == ["story"]
+    assert text('<form><p>story</p><main><div class="has-widget"><article>more</article></div></main></form>') == ["story", "more"]
+    assert text('<article class="post has-sidebar">story</article><div class="sidebar"><article>teaser</article></div>') == ["story"]
+    assert text('<p>story</p><aside><article>teaser</article></aside><div id="comments"><article>me too</article></div>') == ["story"]
+    assert text('<article>story<article class="comment">me too</article></article>') == ["story"]
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert len(main_text.shared_lines("abcbdab", "bdcaba")) == 4
     assert main_text.shared_lines("aab", "ab") in ({0, 2}, {1, 2}) and main_text.shared_lines("", "a") == set()
