@@ -4,7 +4,8 @@ A page is cut into lines, one for each block of text. Elements that never hold a
 whose class or id names them as something else, are left out. What remains is compared with the page
 of the same host whose URL path is nearest: both pages' lines are aligned by their longest common
 subsequence, and lines that they share are the site's own and go. An element that the page itself
-marks as its article is trusted: passages quoted on several pages stay there.
+marks as its article is trusted: passages quoted on several pages stay there. Lines beside it are
+compared like those of any other page, as some pages mark only their teasers as articles.
 """
 
 from __future__ import annotations
@@ -171,8 +172,7 @@ def main_text(page: dict, neighbours: Sequence[dict | None]) -> str:
     if near and not all(page["trusted"]):
         closest = max(near, key=lambda n: len(commonprefix([n["path"], page["path"]])))
         shared = shared_lines(page["lines"], closest["lines"])
-    has_article = any(page["trusted"])
-    return "\n".join(line for i, line in enumerate(page["lines"]) if page["trusted"][i] or not has_article and i not in shared)
+    return "\n".join(line for i, line in enumerate(page["lines"]) if page["trusted"][i] or i not in shared)
 
 
 def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

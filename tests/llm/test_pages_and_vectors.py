@@ -63,6 +63,12 @@ def test_unwanted_elements_around_the_article():
     assert text('<article>story<article class="comment">me too</article></article>') == ["story"]
 
 
+def test_story_beside_article_elements():
+    pages = [f"<div>Site name</div><div>{story} story</div><article>{story} teaser</article><article>same teaser</article>" for story in ("first", "second")]
+    one, other = ({"host": "a", "path": f"/{i}", "lines": lines, "trusted": trusted} for i, (lines, trusted) in enumerate(map(main_text.page_lines, pages)))
+    assert main_text.main_text(one, (None, other)) == "first story\nfirst teaser\nsame teaser"
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert len(main_text.shared_lines("abcbdab", "bdcaba")) == 4
     assert main_text.shared_lines("aab", "ab") in ({0, 2}, {1, 2}) and main_text.shared_lines("", "a") == set()
