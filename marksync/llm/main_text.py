@@ -10,18 +10,23 @@ compared like those of any other page, as some pages mark only their teasers as
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
-from bisect import bisect_left
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator, Sequence, Set
+from itertools import chain, groupby
 from os.path import commonprefix
+from typing import NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.llm.words import columns, text_slices
+from marksync.llm.components import stored
+from marksync.llm.words import SLICE_BYTES, text_slices
 
 #: Elements without article text.
 LEFT_OUT = frozenset("head nav header footer aside form button select textarea fieldset dialog iframe object svg math canvas "
@@ -49,7 +54,9 @@ TOKEN = re.compile(rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)
                    re.IGNORECASE | re.DOTALL)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-LINES = "page_id long, url string, host string, path string, lines array<string>, trusted array<boolean>"
+PLACE = "host string, path string, content long, page_id long"
+LINES = f"{PLACE}, url string, lines array<string>, trusted array<boolean>, task int, guest boolean"
+ENDS = f"{PLACE}, task int, end string"
 TEXTS = "page_id long, url string, text string"
 
 
@@ -158,11 +165,66 @@ def shared_lines(one: Sequence[str], other: Sequence[str]) -> set[int]:
     return shared
 
 
-def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+class Place(NamedTuple):
+    """A page's place in the order in which pages are compared; ``content`` is a hash of its lines."""
+
+    host: str
+    path: str
+    content: int
+    page_id: int | None
+
+    def rank(self) -> tuple:
+        return (*self[:3], self.page_id is not None, self.page_id or 0)
+
+    def text(self) -> tuple[str, int]:
+        return self.host, self.content
+
+
+def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[Place], list[tuple[list[str], list[bool]]]]]:
     for batch in text_slices(batches, "html"):
         found = [page_lines(page or "") for page in batch.column("html").to_pylist()]
-        yield columns(LINES, *[batch.column(c) for c in ("page_id", "url", "host", "path")],
-                      pa.array([f[0] for f in found], pa.list_(pa.string())), pa.array([f[1] for f in found], pa.list_(pa.bool_())))
+        contents = (int.from_bytes(hashlib.blake2b("\n".join(lines).encode(), digest_size=8).digest(), signed=True) for lines, _ in found)
+        yield batch, list(map(Place, *(batch.column(c).to_pylist() for c in ("host", "path")), contents, batch.column("page_id").to_pylist())), found
+
+
+def typed(rows: Sequence[tuple], schema: pa.Schema) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows, strict=True) if rows else [()] * len(schema), schema, strict=True)], schema=schema)
+
+
+PLACE_TYPES = [("host", pa.string()), ("path", pa.string()), ("content", pa.int64()), ("page_id", pa.int64())]
+
+
+def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, found, _ in parsed(batches):
+        yield typed(found, pa.schema(PLACE_TYPES))
+
+
+def range_ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The first and the last page of a task's range, and the nearest ones to them with another text."""
+    ends: dict[str, Place] = {}
+    for batch in batches:
+        for page in map(Place, *(c.to_pylist() for c in batch.columns)):
+            first, last = ends.setdefault("first", page), ends.get("last", page)
+            if page.text() != first.text():
+                ends.setdefault("second", page)
+            if page.text() != last.text():
+                ends["last but one"] = last
+            ends["last"] = page
+    task = TaskContext.get().partitionId()
+    yield typed([(*page, task, end) for end, page in ends.items()], pa.schema([*PLACE_TYPES, ("task", pa.int32()), ("end", pa.string())]))
+
+
+def guests_of(ranges: Sequence[dict[str, Place]]) -> dict[Place, list[int]]:
+    """Pages that ranges need from others: the nearest one of the same host with another text, before
+    the first page and after the last."""
+    guests = defaultdict(list)
+    for i, own in enumerate(ranges):
+        for page, others, ends in ((own["first"], reversed(ranges[:i]), ("last", "last but one")), (own["last"], ranges[i + 1:], ("first", "second"))):
+            beyond = (other[end] for other in others for end in ends if end in other)
+            near = next((p for p in beyond if p.text() != page.text()), None)
+            if near and near.host == page.host:
+                guests[near].append(i)
+    return dict(guests)
 
 
 def main_text(page: dict, neighbours: Sequence[dict | None]) -> str:
@@ -175,19 +237,36 @@ def main_text(page: dict, neighbours: Sequence[dict | None]) -> str:
     return "\n".join(line for i, line in enumerate(page["lines"]) if page["trusted"][i] or i not in shared)
 
 
+def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[list[dict]]:
+    """Consecutive pages of one host with the same lines, which are held once."""
+    rows = chain.from_iterable(batch.to_pylist() for batch in batches)
+    for _, run in groupby(rows, lambda page: (page["host"], page["content"])):
+        pages = [next(run)]
+        for page in run:
+            same = page["trusted"] == pages[0]["trusted"]
+            pages.append(page | {"lines": pages[0]["lines"], "trusted": pages[0]["trusted"] if same else page["trusted"]})
+        yield pages
+
+
 def difference(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages sorted by host and path, each compared with the one before and the one after it."""
-    before, page = None, None
-    done: list[tuple] = []
-    for batch in batches:
-        for after in batch.to_pylist():
-            if page:
-                done.append((page["page_id"], page["url"], main_text(page, (before, after))))
-            before, page = page, after
-        yield columns(TEXTS, *(pa.array(c, t) for c, t in zip(zip(*done, strict=True) if done else ((), (), ()), (pa.int64(), pa.string(), pa.string()), strict=True)))
-        done = []
-    if page:
-        yield columns(TEXTS, *(pa.array([v], t) for v, t in zip((page["page_id"], page["url"], main_text(page, (before, None))), (pa.int64(), pa.string(), pa.string()), strict=True)))
+    """Sorted pages, each compared with the nearest ones before and after it that have another text."""
+    schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())])
+    before, pages = None, []
+    done, size = [], 0
+    for after in chain(runs(batches), [[]]):
+        last, text = None, ""
+        for page in pages:
+            if last is None or (page["path"], page["trusted"]) != (last["path"], last["trusted"]):
+                text = main_text(page, (before, after[0] if after else None))
+            last = page
+            if not page["guest"]:
+                done.append((page["page_id"], page["url"], text))
+                size += len(text) + 100
+            if size > SLICE_BYTES:
+                yield typed(done, schema)
+                done, size = [], 0
+        before, pages = last, after
+    yield typed(done, schema)
 
 
 def extract(pages: DataFrame) -> DataFrame:
@@ -195,17 +274,38 @@ def extract(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space within a line is one space, and lines are joined
     by a line feed. A null or empty page has an empty text. Pages without a URL count as one host.
-    Equal pages don't count as neighbours, so copies keep their text. Pages are sorted across tasks;
-    the first of a task has only the page after it to compare with, the last only the one before.
-    Pages are parsed twice, once to find the ranges of the sort: that takes less than storing lines.
+    Pages with the same lines are never compared with each other, but with the nearest other page. The
+    result doesn't depend on the number of tasks: each gets the pages next to its range as guests.
+    Pages are parsed twice, once to find the ranges: that takes less than storing lines.
     """
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     parts = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"),
                          F.regexp_extract(url, r"^[a-zA-Z][\w+.-]*://([^/?#]*)", 1).alias("host"),
                          F.regexp_extract(url, r"^(?:[a-zA-Z][\w+.-]*://[^/?#]*)?([^?#]*)", 1).alias("path"), F.col("html").cast("string"))
-    lines = parts.mapInArrow(parse, LINES)
-    order = ["host", "path", "page_id"]
-    return lines.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(difference, TEXTS)
+    order = ["host", "path", "content", "page_id"]
+    tasks = int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    known = stored(parts.mapInArrow(places, PLACE), "places")
+    ranges: dict[int, dict[str, Place]] = defaultdict(dict)
+    for row in known.repartitionByRange(tasks, *order).sortWithinPartitions(*order).mapInArrow(range_ends, ENDS).collect():
+        ranges[row["task"]][row["end"]] = Place(*row[:4])
+    in_order = [ranges[task] for task in sorted(ranges)]
+    starts, guests = [ends["first"].rank() for ends in in_order], guests_of(in_order)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        schema = pa.schema([*PLACE_TYPES, ("url", pa.string()), ("lines", pa.list_(pa.string())), ("trusted", pa.list_(pa.bool_())),
+                            ("task", pa.int32()), ("guest", pa.bool_())])
+        sent = set()
+        for batch, found, texts in parsed(batches):
+            rows = []
+            for place, url, text in zip(found, batch.column("url").to_pylist(), texts, strict=True):
+                rows.append((*place, url, *text, bisect_right(starts, place.rank()) - 1, False))
+                if place in guests and place not in sent:
+                    sent.add(place)
+                    rows += [(*place, url, *text, task, True) for task in guests[place]]
+            yield typed(rows, schema)
+
+    dealt = parts.mapInArrow(deal, LINES).repartitionById(max(1, len(starts)), F.col("task"))
+    return dealt.sortWithinPartitions(*order).mapInArrow(difference, TEXTS)
 
 
 def extract_pages(spark: SparkSession, sf_dir: str) -> DataFrame:

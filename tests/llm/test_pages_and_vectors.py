@@ -69,6 +69,14 @@ def test_story_beside_article_elements():
     assert main_text.main_text(one, (None, other)) == "first story\nfirst teaser\nsame teaser"
 
 
+def test_copies_are_compared_with_the_nearest_other_page(spark):
+    plain = "<div>Site name</div><p>{}</p><div>All rights</div>"
+    rows = [(i, f"http://a/x/{i // 2}", plain.format("first story" if i < 20 else "second story")) for i in range(30)]
+    pages = spark.createDataFrame([*rows, (30, "http://b/", plain.format("alone"))], "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.extract(pages).collect()}
+    assert found == {i: "first story" if i < 20 else "second story" for i in range(30)} | {30: "Site name\nalone\nAll rights"}
+
+
 def test_shared_lines_are_a_longest_common_subsequence():
     assert len(main_text.shared_lines("abcbdab", "bdcaba")) == 4
     assert main_text.shared_lines("aab", "ab") in ({0, 2}, {1, 2}) and main_text.shared_lines("", "a") == set()
