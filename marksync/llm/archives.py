@@ -2,7 +2,8 @@
 
 Pages are written as WARC/1.1 files, one set per task, with each record compressed on its own.
 Archives are read as a stream: a payload of any size becomes rows of a record id and a chunk number,
-each with the digest of the payload up to there, so no reading task ever holds a whole record.
+each with the digest of the payload up to there, so no reading task ever holds a whole record. They
+are written in slices too, straight from the table's own memory.
 
 Files are opened through Arrow's file systems, which take the same addresses as Spark for local
 folders, HDFS, S3 and others.
@@ -11,11 +12,11 @@ folders, HDFS, S3 and others.
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 
@@ -30,6 +31,7 @@ from marksync.session import new_run_dir
 
 FILE_BYTES = 256_000_000
 GZIP_LEVEL = 1
+GZIP_FORMAT = zlib.MAX_WBITS + 16
 CHUNK_BYTES = 1_000_000
 DATE = "1970-01-01T00:00:00Z"
 RECORD_ID = "urn:page:"
@@ -43,10 +45,10 @@ def base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
-    """One WARC record: a response with its payload, or a revisit with the HTTP headers alone."""
+def record(page_id: int | None, url: str | None, payload: bytes | memoryview, refers_to: int | None, date: str) -> Iterator[bytes | memoryview]:
+    """One WARC record in pieces: a response with its payload, or a revisit with the HTTP headers alone."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
-    block = http if refers_to is not None else http + payload
+    stored_bytes = len(payload) if refers_to is None else 0
     fields = {
         "WARC-Type": "response" if refers_to is None else "revisit",
         "WARC-Record-ID": f"<{RECORD_ID}{'' if page_id is None else page_id}>",
@@ -54,12 +56,15 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
         "WARC-Target-URI": re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url or ""),
         "WARC-Payload-Digest": f"sha1:{base32(hashlib.sha1(payload).digest())}",
         "Content-Type": "application/http; msgtype=response",
-        "Content-Length": str(len(block)),
+        "Content-Length": str(len(http) + stored_bytes),
     }
     if refers_to is not None:
         fields |= {"WARC-Refers-To": f"<{RECORD_ID}{refers_to}>", "WARC-Profile": REVISIT_PROFILE}
     head = "".join(f"{k}: {v}\r\n" for k, v in fields.items())
-    return b"WARC/1.1\r\n" + head.encode() + b"\r\n" + block + b"\r\n\r\n"
+    yield b"WARC/1.1\r\n" + head.encode() + b"\r\n" + http
+    for start in range(0, stored_bytes, CHUNK_BYTES):
+        yield payload[start:start + CHUNK_BYTES]
+    yield b"\r\n\r\n"
 
 
 def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = DATE) -> DataFrame:
@@ -81,12 +86,14 @@ def write_archives(pages: DataFrame, folder: str, min_bytes: int = 0, date: str
         files.create_dir(root, recursive=True)
         out, name, records = None, "", 0
         for batch in text_slices(batches, "html"):
-            for row in batch.to_pylist():
+            for row, html in zip(batch.drop_columns(["html"]).to_pylist(), batch.column("html"), strict=True):
                 if out is None:
                     name, records = f"{uuid.uuid4().hex}.warc.gz", 0
                     out = files.open_output_stream(f"{root}/{name}", compression=None)
-                data = record(row["page_id"], row["url"], row["html"].encode(), row["refers_to"], date)
-                out.write(gzip.compress(data, GZIP_LEVEL, mtime=0))
+                packer = zlib.compressobj(GZIP_LEVEL, wbits=GZIP_FORMAT)
+                for piece in record(row["page_id"], row["url"], memoryview(html.as_buffer()), row["refers_to"], date):
+                    out.write(packer.compress(piece))
+                out.write(packer.flush())
                 records += 1
                 if out.tell() >= FILE_BYTES:
                     out.close()

@@ -33,10 +33,17 @@ def test_archives_round_trip(spark, tmp_path):
 
 def test_other_record_types_are_passed_over():
     info = b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
-    page = archives.record(7, "http://a/", b"text", None, archives.DATE)
+    page = b"".join(archives.record(7, "http://a/", b"text", None, archives.DATE))
     assert [r["page_id"] for r in archives.chunks_of(io.BytesIO(info + page))] == [7]
 
 
+def test_large_payloads_are_written_in_slices():
+    payload = bytes(range(256)) * 20_000
+    pieces = list(archives.record(7, "http://a/", memoryview(payload), None, archives.DATE))
+    assert max(map(len, pieces)) <= archives.CHUNK_BYTES
+    assert b"".join(r["data"] for r in archives.chunks_of(io.BytesIO(b"".join(pieces)))) == payload
+
+
 def test_main_text(spark):
     article = "<html><head><title>t</title></head><body><nav>menu</nav><article><h1>Head &amp; more</h1><p>One<br>two <b>th</b>ree</p><div class='ad'>buy</div><section id=comments><p>me too</p></section></article><footer>f</footer></body></html>"
     plain = "<div>Site name</div><p>{}</p><div>All rights</div>"
