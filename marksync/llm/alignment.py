@@ -17,8 +17,10 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from array import array
 from collections.abc import Iterator
-from itertools import accumulate, pairwise
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,12 +31,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marksync.llm.components import stored
-from marksync.llm.words import columns, owners, sums, text_slices
+from marksync.llm.words import columns, give_back, sums, text_slices
 
 BYTE_FILE, PIECE_FILE = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SPACE = "▁"
 #: Words recur, so larger blocks have fewer distinct ones to split.
 BLOCK_BYTES = 16_000_000
+WORDS_AT_ONCE = 500
 #: Neither tokenizer has pieces that reach over the border of a word and the space behind it.
 WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
@@ -64,66 +67,114 @@ class Tokenizers:
         self.bytes_b = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
                         for i, piece in enumerate(map(self.b.id_to_piece, range(self.b.get_piece_size())))]
 
-    def aligned(self, words: list[str]) -> Iterator[tuple[list[int], list[int], list[tuple[int, int]]] | None]:
-        """For each word with a space before it the ids of both, and the numbers of tokens up to each
-        common end; nothing if the tokens' bytes aren't the word's."""
-        for word, a in zip(words, self.a.encode_batch([" " + word for word in words], add_special_tokens=False), strict=True):
-            data = (" " + word).encode()
-            b = self.b.encode(word, return_type="proto").pieces
-            ids_a, ids_b = a.ids, [piece.id for piece in b]
-            if b"".join(map(self.bytes_a.__getitem__, ids_a)) != data or b"".join(map(self.bytes_b.__getitem__, ids_b)) != data:
-                yield None
-                continue
-            ends_a = [stop for _, stop in a.offsets]
-            if len(data) > len(word) + 1:
-                ends_a = refined(np.cumsum([0, *(len(c.encode()) for c in " " + word)])[ends_a].tolist(), ids_a, self.bytes_a)
-            ends_b = refined([piece.end + 1 for piece in b], ids_b, self.bytes_b)
-            at_b = {end: i for i, end in enumerate(ends_b, 1)}
-            yield ids_a, ids_b, [(i, at_b[end]) for i, end in enumerate(ends_a, 1) if end in at_b]
-
-
-def refined(ends: list[int], ids: list[int], pieces: list[bytes] | dict[int, bytes]) -> list[int]:
-    """Where tokens end in bytes. ``ends`` come from spans of whole characters, so several tokens of one
-    character share an end, or the earlier ones have the start; these are told apart by their bytes."""
-    if all(a < b for a, b in pairwise([0, *ends])):
-        return ends
-    return list(accumulate(len(pieces[i]) for i in ids))
+        self.sizes_a = np.zeros(max(self.bytes_a) + 1, np.int64)
+        self.sizes_a[list(self.bytes_a)] = list(map(len, self.bytes_a.values()))
+        self.sizes_b = np.array(list(map(len, self.bytes_b)))
+
+    def aligned(self, words: list[str]) -> Iterator[Aligned]:
+        """``words`` in texts of about ``WORDS_AT_ONCE``, which cost less than single words. One that ends
+        with white space would change how the next one is split, so it stands alone."""
+        texts = [[]]
+        for word in words:
+            if word[-1].isspace():
+                yield from self.aligned_text([word])
+            else:
+                texts[-1].append(word)
+                if len(texts[-1]) == WORDS_AT_ONCE:
+                    texts.append([])
+        for text in filter(None, texts):
+            yield from self.aligned_text(text)
+
+    def aligned_text(self, words: list[str]) -> Iterator[Aligned]:
+        text = " ".join(words)
+        data = f" {text}".encode()
+        a, b = self.a.encode(f" {text}", add_special_tokens=False), self.b.encode(text, return_type="proto").pieces
+        ids_a, ids_b = a.ids, [piece.id for piece in b]
+        if b"".join(map(self.bytes_a.__getitem__, ids_a)) != data or b"".join(map(self.bytes_b.__getitem__, ids_b)) != data:
+            middle = len(words) // 2  # find the words whose tokens don't give them back
+            for part in (words[:middle], words[middle:]) if middle else ():
+                yield from self.aligned_text(part)
+            if not middle:
+                yield Aligned(words, None, None, None, None)
+            return
+        signs = np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32)
+        edges = np.append(0, np.cumsum(1 + (signs > 0x7F) + (signs > 0x7FF) + (signs > 0xFFFF)))
+        ids_a, ids_b = np.array(ids_a), np.array(ids_b)
+        ends_a = refined(edges[[stop for _, stop in a.offsets]], self.sizes_a[ids_a])
+        ends_b = refined(np.array([piece.end for piece in b]) + 1, self.sizes_b[ids_b])
+        ends, at_a, at_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
+        groups = np.searchsorted(ends, np.cumsum([1 + len(word.encode()) for word in words])) + 1
+        yield Aligned(words, ids_a, ids_b, np.stack([at_a, at_b]) + 1, groups)
+
+
+def refined(ends: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where tokens of these sizes end in bytes. ``ends`` come from spans of whole characters, so tokens
+    that are parts of one character share an end or a start; they are told apart by their bytes."""
+    return ends if ends[0] and (np.diff(ends) > 0).all() else np.cumsum(sizes)
+
+
+class Aligned(NamedTuple):
+    """Words and their ids by both tokenizers. ``ends`` has the numbers of ids up to the end of each
+    group, ``groups`` the number of groups up to the end of each word. Words whose tokens don't give
+    them back have nothing."""
+
+    words: list[str]
+    ids_a: np.ndarray | None
+    ids_b: np.ndarray | None
+    ends: np.ndarray | None
+    groups: np.ndarray | None
+
+    def written(self) -> list[str]:
+        """Each word's groups as text."""
+        a, b = (list(map(str, ids.tolist())) for ids in (self.ids_a, self.ids_b))
+        ends_a, ends_b = self.ends.tolist()
+        groups = [(a[w] if x - w == 1 else ",".join(a[w:x])) + "|" + (b[v] if y - v == 1 else ",".join(b[v:y]))
+                  for w, x, v, y in zip([0, *ends_a], ends_a, [0, *ends_b], ends_b)]
+        return [";".join(groups[x:y]) for x, y in pairwise([0, *self.groups.tolist()])]
 
 
 def align(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
     both, block = Tokenizers(byte_file, piece_file), TaskContext.get().partitionId() << 32
     for batch in text_slices(batches, max_bytes=BLOCK_BYTES):
-        codes: dict[str, int] = {}
-        texts = [[codes.setdefault(word, len(codes)) for word in WORD_END.split(text)] if text else [] for text in batch.column("text").to_pylist()]
-        sizes, groups, links = np.zeros((4, len(codes)), np.int64), [], []
-        for i, found in enumerate(both.aligned(list(codes))):
-            if found is None:
-                groups.append(None)
-                continue
-            a, b, ends = found
-            sizes[:, i] = len(a), len(b), len(ends), len(ends)
-            links += [(a[x - 1] << 32) + b[y - 1] for x, y in ends]
-            groups.append(";".join([",".join(map(str, a[w:x])) + "|" + ",".join(map(str, b[v:y])) for (w, v), (x, y) in pairwise([(0, 0), *ends])]))
-        texts = [[] if any(groups[i] is None for i in words) else words for words in texts]
-        digests = [hashlib.sha256(";".join(map(groups.__getitem__, words)).encode()).hexdigest() if words else "" for words in texts]
-
-        offsets = np.append(0, np.cumsum(list(map(len, texts))))
-        words = np.fromiter((i for text in texts for i in text), np.int64, int(offsets[-1]))
-        distinct, link = np.unique(np.array(links, np.int64), return_inverse=True)
-        each = sizes[3][words]
-        first = np.append(0, np.cumsum(sizes[3]))[words]
-        ends = np.append(0, np.cumsum(each))
-        used = link[np.repeat(first - ends[:-1], each) + np.arange(ends[-1])].astype(np.int32)
-        edges = (4 * ends[offsets]).astype(np.int32)
-        n, m = len(texts), len(distinct)
-        yield columns(ALIGNED, np.full(n, block), batch.column("doc_id"), *(sums(x[words], offsets) for x in sizes), pa.array(digests, pa.string()),
-                      pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(used)]),
-                      *(pa.nulls(n, t) for t in (pa.int32(), pa.int32(), pa.int32(), pa.int64())))
-        yield columns(ALIGNED, np.full(m, block), *(pa.nulls(m, t) for t in (*[pa.int64()] * 5, pa.string(), pa.binary())), np.arange(m, dtype=np.int32),
-                      (distinct >> 32).astype(np.int32), (distinct & 0xFFFFFFFF).astype(np.int32), np.bincount(used, minlength=m))
+        yield from align_block(batch, both, block)
         block += 1
 
 
+def align_block(batch: pa.RecordBatch, both: Tokenizers, block: int) -> Iterator[pa.RecordBatch]:
+    codes: dict[str, int] = {}
+    texts = [array("i", [codes.setdefault(word, len(codes)) for word in WORD_END.split(text)] if text else []) for text in batch.column("text").to_pylist()]
+    sizes, first, written, links, n_links = np.zeros((3, len(codes)), np.int64), np.zeros(len(codes), np.int64), [""] * len(codes), [], 0
+    for found in both.aligned(list(codes)):
+        at = [codes[word] for word in found.words]
+        if found.groups is None:
+            continue
+        last = found.ends[:, found.groups - 1]
+        sizes[:, at] = np.diff(np.concatenate([last, found.groups[None]]), axis=1, prepend=0)
+        first[at] = n_links + found.groups - sizes[2, at]
+        links.append((found.ids_a[found.ends[0] - 1] << 32) + found.ids_b[found.ends[1] - 1])
+        n_links += len(links[-1])
+        for i, groups in zip(at, found.written(), strict=True):
+            written[i] = groups
+    del codes
+    texts = [text if all(map(written.__getitem__, text)) else array("i") for text in texts]
+    digests = [hashlib.sha256(";".join(map(written.__getitem__, text)).encode()).hexdigest() if text else "" for text in texts]
+    del written
+
+    offsets = np.append(0, np.cumsum(list(map(len, texts))))
+    words = np.frombuffer(b"".join(texts), np.int32)
+    distinct, link = np.unique(np.concatenate([np.zeros(0, np.int64), *links]), return_inverse=True)
+    each = sizes[2][words]
+    ends = np.append(0, np.cumsum(each))
+    used = link.astype(np.int32)[np.repeat(first[words] - ends[:-1], each) + np.arange(ends[-1])]
+    edges = (4 * ends[offsets]).astype(np.int32)
+    n, m = len(texts), len(distinct)
+    yield columns(ALIGNED, np.full(n, block), batch.column("doc_id"), *(sums(sizes[i][words], offsets) for i in (0, 1, 2, 2)), pa.array(digests, pa.string()),
+                  pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(used)]),
+                  *(pa.nulls(n, t) for t in (pa.int32(), pa.int32(), pa.int32(), pa.int64())))
+    yield columns(ALIGNED, np.full(m, block), *(pa.nulls(m, t) for t in (*[pa.int64()] * 5, pa.string(), pa.binary())), np.arange(m, dtype=np.int32),
+                  (distinct >> 32).astype(np.int32), (distinct & 0xFFFFFFFF).astype(np.int32), np.bincount(used, minlength=m))
+
+
 def rate(docs: pa.Table, links: pa.Table) -> pa.Table:
     """The documents of a block with the corpus-wide counts of their links."""
     place = links.column("place").to_numpy()
@@ -150,7 +201,7 @@ def align_texts(docs: DataFrame, byte_file: str | None = None, piece_file: str |
     """
     files = [given or os.path.join(os.environ["TOKENIZER_DIR"], name) for given, name in ((byte_file, BYTE_FILE), (piece_file, PIECE_FILE))]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    blocks = stored(texts.mapInArrow(lambda batches: align(batches, *files), ALIGNED), "aligned")
+    blocks = stored(texts.mapInArrow(lambda batches: give_back(align(batches, *files)), ALIGNED), "aligned")
     listed = blocks.filter("links is null").select("block", "place", "id_a", "id_b", "uses")
     totals = listed.groupBy("id_a", "id_b").agg(F.sum("uses").alias("total"))
     most = totals.groupBy("id_b").agg(F.max("total").alias("most"))

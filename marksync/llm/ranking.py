@@ -28,11 +28,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marksync.llm.components import stored
-from marksync.llm.words import columns, owners, split_words, text_slices
+from marksync.llm.words import columns, give_back, owners, split_words, text_slices
 
 N_RESULTS = 50
 BLOCK = 128
-SHARD_BYTES = 32_000_000
+SHARD_BYTES = 16_000_000
 QUERIES_AT_ONCE = 1000
 FIRST_RANGE = 512
 #: ASCII letters, digits and everything beyond ASCII belong to terms.
@@ -162,7 +162,7 @@ def index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     their own. Other columns are ignored.
     """
     texts = docs.filter("doc_id is not null").select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    return texts.mapInArrow(lambda batches: shards(batches, shard_bytes), INDEX)
+    return texts.mapInArrow(lambda batches: give_back(shards(batches, shard_bytes)), INDEX)
 
 
 class Postings:

@@ -27,12 +27,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marksync.llm.words import columns, split_words, sums, text_slices
+from marksync.llm.words import columns, give_back, split_words, sums, text_slices
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Words recur, so larger slices have fewer distinct ones to encode.
 SLICE_BYTES = 16_000_000
 ENCODED = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+RUNS_AT_ONCE = 256
 NEVER = 1 << 60
 
 
@@ -119,21 +120,36 @@ class Encoder:
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
         self.special = re.compile("(" + "|".join(map(re.escape, self.vocabulary.special)) + ")")
 
-    def words(self, run: str) -> list[str | int]:
-        """The words of a run of text without white space; a special token stands as its id."""
-        found: list[str | int] = []
-        for i, part in enumerate(self.special.split(run)):
-            if i % 2:
-                found.append(self.vocabulary.special[part])
-            elif part:
-                found += [word for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part))]
-        return found
+    def words(self, runs: list[str]) -> tuple[list[str], list[int]]:
+        """The words of runs of text without white space, and how many there are up to the end of each
+        run. Special tokens count as words.
+
+        Runs are normalised and split many at a time, with spaces between. Where that gives another
+        number of runs, as some have white space beyond ASCII, they are taken in smaller parts."""
+        text = " ".join(runs)
+        if len(runs) == 1 and self.special.search(text):
+            parts = self.special.split(text)
+            words = [word for i, part in enumerate(parts) if part for word in ([part] if i % 2 else self.words([part])[0])]
+            return words, [len(words)]
+        text = self.normalizer.normalize_str(text)
+        sizes = [len(run) + 1 for run in text.split(" ")]
+        if len(runs) > 1 and (len(sizes) != len(runs) or self.special.search(text)):
+            middle = len(runs) // 2
+            (words, ends), (more, later) = self.words(runs[:middle]), self.words(runs[middle:])
+            return words + more, ends + [len(words) + end for end in later]
+        split = self.splitter.pre_tokenize_str(text)
+        return [word for word, _ in split], np.searchsorted([start for _, (start, _) in split], np.cumsum(sizes)).tolist() if len(runs) > 1 else [len(split)]
 
     def encode(self, runs: list[str]) -> list[list[int]]:
         """The ids of each run."""
-        split = [self.words(run) for run in runs]
-        ids = self.vocabulary.encode(word for words in split for word in words if isinstance(word, str))
-        return [[i for word in words for i in (ids[word] if isinstance(word, str) else [word])] for words in split]
+        words, ends = [], [0]
+        for start in range(0, len(runs), RUNS_AT_ONCE):
+            found, more = self.words(runs[start:start + RUNS_AT_ONCE])
+            ends += [len(words) + end for end in more]
+            words += found
+        special = self.vocabulary.special
+        ids = self.vocabulary.encode(word for word in words if word not in special) | {piece: [i] for piece, i in special.items()}
+        return [ids[words[start]] if stop - start == 1 else [i for word in words[start:stop] for i in ids[word]] for start, stop in pairwise(ends)]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of ``ids``: their pieces with spaces between, special tokens included."""
@@ -149,11 +165,14 @@ def encode_batches(batches: Iterator[pa.RecordBatch], file: str) -> Iterator[pa.
         counts = np.array([len(x) for x in ids], np.int64)[coded.indices.to_numpy()]
         full = np.append(0, np.cumsum(counts > 0))[offsets].tolist()
         runs = coded.indices.filter(pa.array(counts > 0))
-        digests = []
-        for parts in ([" ".join(map(str, x)) for x in ids], [encoder.decode(x) for x in ids]):
-            joined = (" ".join(map(parts.__getitem__, runs[start:stop].to_pylist())) for start, stop in pairwise(full))
-            digests.append(pa.array([hashlib.sha256(text.encode()).hexdigest() for text in joined], pa.string()))
-        yield columns(ENCODED, batch.column("doc_id"), sums(counts, offsets), *digests)
+        numbers, pieces = [" ".join(map(str, x)) for x in ids], [encoder.decode(x) for x in ids]
+        del ids
+        digests = [], []
+        for start, stop in pairwise(full):
+            text = runs[start:stop].to_pylist()
+            for parts, found in zip((numbers, pieces), digests, strict=True):
+                found.append(hashlib.sha256(" ".join(map(parts.__getitem__, text)).encode()).hexdigest())
+        yield columns(ENCODED, batch.column("doc_id"), sums(counts, offsets), *(pa.array(x, pa.string()) for x in digests))
 
 
 def encode_texts(docs: DataFrame, vocabulary_file: str | None = None) -> DataFrame:
@@ -164,7 +183,7 @@ def encode_texts(docs: DataFrame, vocabulary_file: str | None = None) -> DataFra
     included. Other columns are ignored.
     """
     file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(lambda batches: encode_batches(batches, file), ENCODED)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(lambda batches: give_back(encode_batches(batches, file)), ENCODED)
 
 
 def encode_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -8,6 +8,8 @@ depends on the longest single text and never on how many rows a batch has.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -32,7 +34,20 @@ def text_slices(batches: Iterable[pa.RecordBatch], column: str = "text",
             stop = max(start + 1, int(np.searchsorted(ends, before + max_bytes, side="right")))
             yield batch.slice(start, stop - start)
             start = stop
-    pa.default_memory_pool().release_unused()  # workers wait for their next task with what they hold
+    release_memory()
+
+
+def release_memory() -> None:
+    """Gives freed memory back to the system. Otherwise workers hold it while they wait for tasks."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # other systems than Linux
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
+
+
+def give_back(results: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same results; afterwards, what making them took is released."""
+    yield from results
+    release_memory()
 
 
 def split_words(texts: pa.Array, lower: bool = False) -> tuple[pa.Array, np.ndarray]:
