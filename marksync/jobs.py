@@ -14,7 +14,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marksync.plans import backlog, catalog, courses, cycle, legacy, postings
+from marksync.plans import backlog, catalog, courses, cycle, deliveries, legacy, postings
 from marksync.sources import validate
 from marksync.streaming import postings as stream_postings
 from marksync.streaming import replies as stream_replies
@@ -90,6 +90,16 @@ JOBS: dict[str, Job] = {
     "posting_report": courses.posting_report,
     "run_summary": courses.run_summary,
     "failure_reasons": courses.failure_reasons,
+    "delivery_status": deliveries.delivery_status,
+    "sync_history": deliveries.sync_history,
+    "courses_left_public": deliveries.courses_left_public,
+    "resume_delivery": deliveries.resume_delivery,
+    "catch_up_postings": deliveries.catch_up_postings,
+    "posting_section_searches": deliveries.posting_section_searches,
+    "explain_missing_postings": deliveries.explain_missing_postings,
+    "order_worklist": backlog.order_worklist,
+    "student_search_requests": legacy.student_search_requests,
+    "student_identities": legacy.student_identities,
     "replay_ledger_history": cycle.replay_ledger_history,
     "reconcile_cycle": cycle.reconcile_cycle,
     "incremental_letter_postings": stream_postings.run_incremental_letter_postings,

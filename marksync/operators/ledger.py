@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marksync.config import REASON_SECTION_FETCHED
@@ -125,6 +125,28 @@ def order_worklist(df: DataFrame, kind: str, id_column: str = "id",
     return number_within(df, [], order, name=name)
 
 
+ROWS_AT_ONCE = 50_000
+
+
+def backlog_worklists(ledger: DataFrame) -> DataFrame:
+    """The backlog run's rows in delivery order: once in the worklist ``all`` and once in the ``odd`` or
+    ``even`` one, each numbered from 1.
+
+    The rows are sorted once, for their place in the whole list. A row's place in its shard is
+    counted over stretches of that list, so no shard is gathered in one task."""
+    listed = order_worklist(backlog_rows(ledger), "backlog").select(
+        "id", "coursenumber", "sectionnumber", "x_number", F.col("pos").alias("_all"),
+        shard_of(F.col("id")).alias("_shard"), F.floor(F.col("pos") / ROWS_AT_ONCE).alias("_part"))
+    earlier = Window.partitionBy("_shard").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    before = listed.groupBy("_shard", "_part").agg(F.count(F.lit(1)).alias("_n")).withColumn(
+        "_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n")
+    place = F.row_number().over(Window.partitionBy("_shard", "_part").orderBy("_all")) + F.col("_before")
+    both = F.array(F.struct(F.lit("all").alias("worklist"), F.col("_all").alias("pos")),
+                   F.struct(F.col("_shard").alias("worklist"), place.cast("bigint").alias("pos")))
+    return listed.join(before, ["_shard", "_part"]).withColumn("_lists", both).select(
+        F.inline("_lists"), "id", "coursenumber", "sectionnumber", "x_number")
+
+
 def apply_outcomes(ledger: DataFrame, outcomes: DataFrame, as_of: int, zone: str,
                    keep_before: bool = False) -> DataFrame:
     """Writes classified outcomes (``sid``, ``seq``, ``poststatus``, ``reason``) onto the ledger.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from marksync.functions.numbering import number_within
 from marksync.functions.text import email_key
+from marksync.operators.components import components
 from marksync.operators.ledger import legacy_rows
 
 LEGACY_COLUMNS = (
@@ -146,3 +147,44 @@ def match_students_by_email(legacy: DataFrame, learners: DataFrame) -> DataFrame
     return prefixes.join(probes, "probe_email").select(
         "probe_email", "userid", "x_number", "email"
     )
+
+
+def student_search_emails(legacy: DataFrame, learners: DataFrame) -> DataFrame:
+    """Emails of legacy grade holders that no known student's email begins with, and the number of
+    distinct legacy records behind each."""
+    known = match_students_by_email(legacy, learners).select(F.col("probe_email").alias("email"))
+    return legacy.distinct().groupBy(email_key(F.col("email")).alias("email")).agg(
+        F.count(F.lit(1)).alias("records")
+    ).filter(F.col("email") != "").join(known, "email", "left_anti")
+
+
+EMAIL, STUDENT_NUMBER, LEGACY_ID = "email", "student_number", "legacy_id"
+
+
+def student_identities(learners: DataFrame, legacy: DataFrame, enrolments: DataFrame) -> DataFrame:
+    """Every identifier with the person it belongs to, named by the person's least identifier.
+
+    A record ties its identifiers together, and people are what hangs together through any number
+    of records. An email that very many records share is one node with many links.
+    """
+    def identifier(kind: str, column: str, fold=F.lower):
+        value = F.trim(fold(F.col(column)))
+        return F.when(value != "", F.concat(F.lit(f"{kind}:"), value))
+
+    records = learners.select(F.array(
+        identifier(EMAIL, "email"), identifier(STUDENT_NUMBER, "x_number", F.upper),
+        identifier(STUDENT_NUMBER, "idnumber", F.upper)).alias("ids"))
+    records = records.union(enrolments.select(F.array(
+        identifier(EMAIL, "email"), identifier(STUDENT_NUMBER, "x_number", F.upper))))
+    records = records.union(legacy.select(F.array(
+        identifier(EMAIL, "email"), identifier(LEGACY_ID, "legacy_id", lambda c: c))))
+    links = records.select(F.array_compact("ids").alias("ids")).filter(F.size("ids") > 0).select(
+        F.col("ids")[0].alias("a"), F.explode("ids").alias("b")).distinct()
+    nodes = links.select(F.col("b").alias("node")).distinct()
+    people = nodes.join(components(links), "node", "left").select(
+        F.substring_index("node", ":", 1).alias("kind"),
+        F.expr("substring(node, instr(node, ':') + 1)").alias("value"),
+        F.coalesce("component", "node").alias("person"))
+    numbers = people.groupBy("person").agg(
+        F.count_if(F.col("kind") == STUDENT_NUMBER).alias("student_numbers"))
+    return people.join(numbers, "person").select("kind", "value", "person", "student_numbers")

@@ -74,7 +74,7 @@ def _shape(rows: DataFrame, name: Column, grade_in_key: Column, letter: Column,
         registrar_date(evidence, zone).alias("finaldate"),
         "courseid", "idnumber",
         evidence.alias("evidence_epoch"),
-        F.lit(branch).alias("branch"),
+        F.lit(branch).alias("branch"), "userid",
     )
 
 
@@ -115,9 +115,10 @@ def letter_evidence(t, cfg: Config, items: DataFrame | None = None) -> DataFrame
     return assign.unionByName(quiz)
 
 
-def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BRANCH_QUIZ)
-                ) -> DataFrame:
-    """Both letter branches through one join plan, each row kept under its branch's rules.
+def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BRANCH_QUIZ)
+                      ) -> DataFrame:
+    """Both letter branches through one join plan, each row kept under its branch's rules; one
+    row per piece of evidence, with the learner's ``userid``.
 
     The evidence of the two branches is unioned first, so the course totals, the roster,
     the learners, the completions and the scales are each read and joined once, and every
@@ -169,7 +170,7 @@ def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BR
         .join(scales.select("courseid", "bands"), "courseid")
     )
     grade_in_key = F.when(is_assignment, F.col("total")).otherwise(F.col("key_grade"))
-    shaped = rows.select(
+    return rows.select(
         record_key(F.col("idnumber"), F.col("x_number"), grade_in_key).alias("uniqer"),
         F.col("cat_name").alias("name"),
         course_number(F.col("idnumber")).alias("coursenumber"),
@@ -177,14 +178,26 @@ def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BR
         "x_number",
         letter_of(F.col("total"), F.col("total_max"), F.col("bands")).alias("finallettergrade"),
         registrar_date(F.col("evidence_epoch"), cfg.zone).alias("finaldate"),
-        "courseid", "idnumber", "evidence_epoch", "branch",
+        "courseid", "idnumber", "evidence_epoch", "branch", "userid",
     )
+
+
+def letter_rows(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BRANCH_QUIZ),
+                each_course: bool = False) -> DataFrame:
+    """:func:`letter_candidates` with one row per branch, section, student and letter.
+    ``each_course`` keeps courses with equal keys apart."""
     return dedupe_postings(
-        shaped, ["branch", "coursenumber", "sectionnumber", "x_number", "finallettergrade"],
+        letter_candidates(t, cfg, course_ids, branches).drop("userid"),
+        ["branch", "coursenumber", "sectionnumber", "x_number", "finallettergrade",
+         *_course_key(each_course)],
         ["evidence_epoch", "uniqer", "finaldate", "courseid"],
     )
 
 
+def _course_key(each_course: bool) -> list[str]:
+    return ["courseid"] if each_course else []
+
+
 def assignment_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
     """Letter postings evidenced by a latest submitted final assignment."""
     return letter_rows(t, cfg, course_ids, branches=(BRANCH_ASSIGNMENT,))
@@ -201,7 +214,7 @@ def merge_letter_branches(assignment: DataFrame, quiz: DataFrame) -> DataFrame:
         assignment.select(*WIDE_COLUMNS).unionByName(quiz.select(*WIDE_COLUMNS)))
 
 
-def merge_branch_rows(both: DataFrame) -> DataFrame:
+def merge_branch_rows(both: DataFrame, each_course: bool = False) -> DataFrame:
     """Distinct union of the two letter branches, then one row per non-NULL record key: the
     quiz row beats the assignment row, then the latest evidence. Rows with a NULL record key
     are kept once each.
@@ -212,6 +225,7 @@ def merge_branch_rows(both: DataFrame) -> DataFrame:
     no_key = F.col("uniqer").isNull()
     key = [F.col("uniqer")] + [F.when(no_key, F.col(c)).alias(f"_k_{c}")
                                for c in POSTING_COLUMNS if c != "uniqer"]
+    key += [F.col(c).alias("_k_course") for c in _course_key(each_course)]
     return both.groupBy(*key).agg(
         F.max_by(
             F.struct(*WIDE_COLUMNS),
@@ -220,14 +234,16 @@ def merge_branch_rows(both: DataFrame) -> DataFrame:
     ).select("_p.*")
 
 
-def letter_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
+def letter_postings(t, cfg: Config, course_ids: Column | None = None,
+                    each_course: bool = False) -> DataFrame:
     """The letter program's postings (wide shape): both branches from one join plan, then
-    merged by record key."""
-    return merge_branch_rows(letter_rows(t, cfg, course_ids))
+    merged by record key. ``each_course`` derives every course on its own, so courses that
+    share a key, or have none, don't merge."""
+    return merge_branch_rows(letter_rows(t, cfg, course_ids, each_course=each_course), each_course)
 
 
-def pass_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
-    """Pass postings: the final item grade and the course total both reach the threshold.
+def pass_candidates(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
+    """Pass evidence, one row per piece: the final item grade and the course total both reach the threshold.
     Deletion and course completion are not tested; a registrar enrolment and a platform
     enrolment by the registrar method are."""
     program = pass_courses(t.courses, cfg, course_ids)
@@ -254,12 +270,19 @@ def pass_postings(t, cfg: Config, course_ids: Column | None = None) -> DataFrame
                               F.col("total_time")))
         .join(roster, ["courseid", "userid"])
     )
-    shaped = _shape(
+    return _shape(
         rows, F.lit(None).cast("string"), F.col("total"), F.lit("Pass"),
         F.col("evidence_epoch"), BRANCH_PASS, cfg.zone,
     )
+
+
+def pass_postings(t, cfg: Config, course_ids: Column | None = None,
+                  each_course: bool = False) -> DataFrame:
+    """:func:`pass_candidates` with one row per section and student; ``each_course`` as in
+    :func:`letter_postings`."""
     return dedupe_postings(
-        shaped, ["coursenumber", "sectionnumber", "x_number"],
+        pass_candidates(t, cfg, course_ids).drop("userid"),
+        ["coursenumber", "sectionnumber", "x_number", *_course_key(each_course)],
         ["evidence_epoch", "uniqer", "finaldate", "courseid"],
     )
 

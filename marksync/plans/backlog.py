@@ -180,3 +180,8 @@ def apply_outcomes(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT)
     t = Tables(spark, tables_dir)
     outcomes = post_outcomes(t.registrar_replies.filter(F.col("kind") == R.GRADE))
     return L.apply_outcomes(t.ledger, outcomes, cfg.as_of, cfg.zone)
+
+
+def order_worklist(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """The backlog run's rows in delivery order, for one run over all ids or two over odd and even."""
+    return L.backlog_worklists(Tables(spark, tables_dir).ledger)

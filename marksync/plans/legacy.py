@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from marksync.config import DEFAULT, Config
 from marksync.functions.dates import normalize_grade_date
-from marksync.functions.requests import grade_request
+from marksync.functions.requests import grade_request, student_search_request
 from marksync.operators import ledger as L
 from marksync.operators import linkage as K
 from marksync.operators import replies as R
@@ -89,3 +89,17 @@ def match_students_by_email(spark: SparkSession, tables_dir: str,
                             cfg: Config = DEFAULT) -> DataFrame:
     t = Tables(spark, tables_dir)
     return K.match_students_by_email(t.legacy_grades, t.learners)
+
+
+def student_search_requests(spark: SparkSession, tables_dir: str,
+                            cfg: Config = DEFAULT) -> DataFrame:
+    """A registrar search for every legacy grade holder whose email no known student has."""
+    t = Tables(spark, tables_dir)
+    return K.student_search_emails(t.legacy_grades, t.learners).select(
+        "email", "records", student_search_request(F.col("email")).alias("body"))
+
+
+def student_identities(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
+    """All identifiers of each person, to find grades that could go to two student numbers."""
+    t = Tables(spark, tables_dir)
+    return K.student_identities(t.learners, t.legacy_grades, t.legacy_enrolments)

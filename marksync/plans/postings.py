@@ -149,15 +149,16 @@ def sync_pass_program(spark: SparkSession, tables_dir: str, cfg: Config = DEFAUL
 
 def plan_course_postings(t: Tables, cfg: Config, chosen: DataFrame) -> DataFrame:
     """On-demand posting for the chosen courses (a DataFrame with an ``id`` column), routed
-    by program, over all time and with the real course key. A course in both category lists
+    by program, over all time and with the real course key; each course is derived on its own.
+    A course in both category lists
     is a letter course, so it is left out of the pass branch."""
     cfg = cfg.all_time()
-    letter = P.letter_postings(t, cfg, chosen).withColumn("program", F.lit(LETTER))
+    letter = P.letter_postings(t, cfg, chosen, each_course=True).withColumn("program", F.lit(LETTER))
     letter_ids = t.courses.filter(
         F.col("category").isin(list(cfg.letter_categories)) if cfg.letter_categories
         else F.lit(False)).select("id")
     pass_chosen = chosen.select("id").join(letter_ids, "id", "left_anti")
-    passed = P.pass_postings(t, cfg, pass_chosen).withColumn("program", F.lit(PASS))
+    passed = P.pass_postings(t, cfg, pass_chosen, each_course=True).withColumn("program", F.lit(PASS))
     both = letter.select(*P.WIDE_COLUMNS, "program").unionByName(
         passed.select(*P.WIDE_COLUMNS, "program"))
     p = _with_resolution(both, t.registrar_replies, cfg).withColumn(

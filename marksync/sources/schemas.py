@@ -80,6 +80,20 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
 }
 
+# What scheduled runs planned and what the registrar answered: written by the runs, not extracted.
+RUN_SCHEMAS: dict[str, T.StructType] = {
+    "sync_runs": _schema("run_id bigint, program string, started_at bigint, finished_at bigint"),
+    "sync_log": _schema(
+        "entry_id bigint, run_id bigint, outcome string, coursenumber string, "
+        "sectionnumber string, x_number string, csobjectid bigint, finallettergrade string, "
+        "finaldate string, held_reason string"
+    ),
+    "sync_replies": _schema(
+        "reply_id bigint, entry_id bigint, response string, elapsed double, "
+        "received_at timestamp_ntz"
+    ),
+}
+
 # Columns each table guarantees to be non-NULL; rows breaking this are quarantined on load.
 REQUIRED: dict[str, tuple[str, ...]] = {
     "courses": ("id", "category", "fullname", "shortname", "contextid", "timemodified"),

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marksync.sources.schemas import SCHEMAS
+from marksync.sources.schemas import RUN_SCHEMAS, SCHEMAS
 
 
 def table_path(location: str, name: str, fmt: str = "parquet") -> str:
@@ -17,7 +17,7 @@ def table_path(location: str, name: str, fmt: str = "parquet") -> str:
 
 def read_table(spark: SparkSession, location: str, name: str, fmt: str = "parquet") -> DataFrame:
     """One input table read with its declared schema (no inference)."""
-    return spark.read.schema(SCHEMAS[name]).format(fmt).load(table_path(location, name, fmt))
+    return spark.read.schema((SCHEMAS | RUN_SCHEMAS)[name]).format(fmt).load(table_path(location, name, fmt))
 
 
 class Tables:
@@ -82,11 +82,23 @@ class Tables:
     def registrar_replies(self) -> DataFrame:
         return self._read("registrar_replies")
 
+    @cached_property
+    def sync_runs(self) -> DataFrame:
+        return self._read("sync_runs")
+
+    @cached_property
+    def sync_log(self) -> DataFrame:
+        return self._read("sync_log")
+
+    @cached_property
+    def sync_replies(self) -> DataFrame:
+        return self._read("sync_replies")
+
     def replace(self, **frames: DataFrame) -> "Tables":
         """A bundle with some tables swapped for other DataFrames (e.g. a new ledger version)."""
         other = copy.copy(self)
         for k, v in frames.items():
-            if k not in SCHEMAS:
+            if k not in SCHEMAS | RUN_SCHEMAS:
                 raise KeyError(k)
             other.__dict__[k] = v
         return other
