@@ -1,44 +1,17 @@
-"""Connected components of a graph that is too large for one machine."""
+"""Tables written between steps, and connected components, for operators on whole corpora."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from marksync.operators.components import components
 from marksync.session import new_run_dir
 
+__all__ = ["components", "stored"]
+
 
 def stored(rows: DataFrame, job: str) -> DataFrame:
     """``rows`` written to a table in the shared folder and read back, which cuts their lineage."""
     path = new_run_dir(rows.sparkSession, job)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def star(links: DataFrame, large: bool) -> DataFrame:
-    """Ties neighbours to the least node around: the larger neighbours of each node, or the node
-    itself and its smaller neighbours. Both keep components as they are and flatten them."""
-    both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    around = both if large else both.filter("b < a")
-    least = around.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("least"))
-    near = around.filter("b > a") if large else around.union(around.select("a", F.col("a").alias("b")))
-    return near.join(least, "a").filter("b != least").select(F.col("least").alias("a"), "b").distinct()
-
-
-def components(links: DataFrame) -> DataFrame:
-    """``node`` and ``component``, the least node it is connected with, for each node of ``links``
-    (a, b: longs) but the least ones themselves. Links with a null end or from a node to itself
-    count for nothing.
-
-    Large and small stars alternate until no link changes, which takes a number of rounds that grows
-    with the logarithm of the largest component. Each round is an aggregation and a join, so a node
-    with very many neighbours is spread over tasks like any other key.
-    """
-    links = stored(links.filter("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
-    before = None
-    while True:
-        state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before or not state[0]:
-            return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
-        before = state
-        links = stored(star(star(links, large=True), large=False), "links")
