@@ -1,9 +1,13 @@
 """Mixing sources to target weights by weighted fair queueing.
 
 The documents of a source form a shuffled queue that starts again at its end. A document's virtual
-finish time is the number of words that its source has sent once the document is through, divided
-by the source's target. Sorted by that time, the sources advance side by side, each at its own
-rate, and at time 1 all have reached their targets together, which is where the budget ends.
+finish time is the number of words that its source has sent by then, divided by the source's target.
+Sorted by that time, the documents of all sources advance side by side, each source at its own rate.
+Their words are added up in this order, and the mix ends where the budget, the number of words of all
+documents, is used up.
+
+A document counts as through once half of it is, so that sources end half a document from their
+targets instead of a whole one.
 """
 
 from __future__ import annotations
@@ -47,41 +51,49 @@ def word_count() -> Column:
 
 
 def schedule(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) -> DataFrame:
-    """``docs`` (doc_id, source, size, ...) plus ``source_size``, ``target``, ``finish``, the virtual
-    time at which the document is first through, ``lap``, the time that the source takes to send all
-    its documents once, and ``copies``, how often the mix takes it. Reads ``docs`` several times, so
-    it should be a stored table.
-
-    A document belongs to the mix if more than half of it is through at time 1, which keeps every
-    source within half a document of its target. Documents of size 0 finish with the one before them
-    and cost nothing. Equal rows are documents of their own. Columns of
-    ``docs`` that have one of the new names are replaced.
+    """``docs`` (doc_id, source, size, ...) plus ``source_size``, ``target`` and ``finish``, the virtual
+    times at which the mix takes the document, up to ``max_repeats`` of them. Reads ``docs`` several
+    times, so it should be a stored table.
+
+    Documents of size 0 finish with the one before them and cost nothing; a source that has no others
+    is taken once. Equal rows are documents of their own. Null ids and sources are values like others.
+    Columns of ``docs`` that have one of the new names are replaced.
     """
-    new = ["source_size", "target", "finish", "lap", "copies"]
-    docs = docs.drop(*new)
+    docs = docs.drop("source_size", "target", "finish")
     shuffled = docs.withColumn("_turn", F.xxhash64("doc_id", F.lit(seed)))
-    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
+    sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n_docs"))
+    n_docs, budget = sizes.agg(F.coalesce(F.sum("n_docs"), F.lit(0)), F.coalesce(F.sum("source_size"), F.lit(0))).first()
     targets = source_targets(sizes, max_repeats).withColumnRenamed("source", "_source")
-    queued = running_sum(shuffled, ["source"], "_turn", "size", "_sent", docs.count(), ["doc_id", "size"])
-    joined = queued.join(targets, queued["source"].eqNullSafe(targets["_source"]))
-    middle = F.col("_sent") - F.col("size") / 2
-    copies = F.ceil((F.col("target") - middle) / F.col("source_size"))
-    return joined.select(
-        *docs.columns, "source_size", "target", F.try_divide("_sent", "target").alias("finish"),
-        F.try_divide("source_size", "target").alias("lap"),
-        F.when(F.col("source_size") > 0, F.greatest(F.lit(0), F.least(F.lit(max_repeats), copies)))
-        .otherwise(1).cast("int").alias("copies"))
+    queued = running_sum(shuffled, ["source"], "_turn", "size", "_sent", n_docs, ["doc_id", "size"])
+    laps = F.transform(F.sequence(F.lit(0), F.lit(max_repeats - 1)),
+                       lambda lap: (F.col("_sent") - F.col("size") / 2 + lap * F.col("source_size")) / F.col("target"))
+    timed = stored(queued.join(targets, queued["source"].eqNullSafe(targets["_source"])).select(
+        *docs.columns, "source_size", "target", F.when(F.col("source_size") > 0, laps).otherwise(F.array(F.lit(0.0))).alias("finish")), "queues")
+    end = budget_end(timed.filter("size > 0").select(F.explode("finish").alias("time"), "size"), budget, n_docs * max_repeats)
+    return timed.withColumn("finish", F.filter("finish", lambda time: time <= end))
+
+
+def budget_end(laps: DataFrame, budget: int, n_rows: int) -> float:
+    """The time up to which ``laps`` (time, size), sorted by time, use up ``budget``.
+
+    Words pass at an even rate, so equal ranges of time have about equally many of them, and no range
+    grows with the input."""
+    last = laps.agg(F.max("time")).first()[0] or 1.0
+    spread = laps.withColumn("order", ((F.col("time") / last - 0.5) * float(2**63 - 2**11) * 2).cast("long"))
+    through = running_sum(spread, [], "order", "size", "through", n_rows, ["time", "size"])
+    return through.filter(F.col("through") - F.col("size") / 2 <= budget).agg(F.max("time")).first()[0] or 0.0
 
 
 def mix(docs: DataFrame, seed: int = 0) -> DataFrame:
-    """The mix itself: the columns of ``docs``, one row for each time a document is taken, sorted by
-    virtual finish time."""
+    """The mix itself: the columns of ``docs`` (doc_id, source, text, ...), one row for each time a
+    document is taken, sorted by virtual finish time. Null and empty texts have no words and cost
+    nothing."""
     whole = docs.select("doc_id", "source", word_count(), F.struct(*docs.columns).alias("_row"))
-    taken = schedule(whole, seed).filter("copies > 0").withColumn("_lap", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
-    return taken.orderBy(F.col("finish") + F.col("_lap") * F.col("lap"), "doc_id").select("_row.*")
+    taken = schedule(whole, seed).withColumn("_time", F.explode("finish"))
+    return taken.orderBy("_time", "doc_id").select("_row.*")
 
 
 def mix_sources(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words of every document the mix takes, and what its source should come to."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "source", word_count())
-    return schedule(stored(docs, "sizes")).select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"), "source")
+    return schedule(stored(docs, "sizes")).select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("finish")).alias("taken"), "source")

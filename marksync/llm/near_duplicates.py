@@ -269,7 +269,8 @@ def link_near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """``docs`` with one document of each component at that similarity. Of rows with the same id one
     stays; rows with a null id all do."""
-    extra = near_duplicates(docs, min_percent).filter("doc_id != component_id").select("doc_id")
-    turn = Window.partitionBy("doc_id", F.when(F.col("doc_id").isNull(), F.xxhash64("text"))).orderBy("text")
-    left = docs.join(extra, "doc_id", "left_anti").withColumn("_turn", F.row_number().over(turn))
-    return left.filter("_turn = 1 or doc_id is null").select(*docs.columns)
+    extra = near_duplicates(docs, min_percent).filter("doc_id != component_id").select(F.col("doc_id").alias("id"))
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").alias("id"), "text")
+    turn = Window.partitionBy("id", F.when(F.col("id").isNull(), F.xxhash64("text"))).orderBy("text")
+    left = rows.join(extra, "id", "left_anti").withColumn("turn", F.row_number().over(turn))
+    return left.filter("turn = 1 or id is null").select("row.*")

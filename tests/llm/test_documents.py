@@ -119,8 +119,7 @@ def test_repeated_passages(docs, rows, empty):
     found = defaultdict(set)
     for r in passages.repeated_passages(docs).collect():
         found[r.doc_id].update(range(r.first_word, r.end_word))
-    assert set(found) == set(repeated)
-    assert sum(len(found[i] ^ repeated[i]) for i in repeated) <= 0.01 * sum(map(len, repeated.values()))
+    assert found == repeated
     left = {r.doc_id: r.text for r in passages.cut_repeated_passages(docs).collect()}
     assert all(left[i] == text for i, text, *_ in rows if i not in repeated)
     assert passages.cut_repeated_passages(empty).count() == 0
@@ -137,7 +136,47 @@ def test_passages_shared_only_with_later_copies(spark):
             texts[i] += [f"own{i}x{rng.randrange(10**6)}" for _ in range(20)] + shared[:n]
         expected.add((3, len(texts[2]) - 52, len(texts[2]), 2))
     docs = spark.createDataFrame([(i + 1, " ".join(text)) for i, text in enumerate(texts)], "doc_id long, text string")
-    assert {tuple(r) for r in passages.repeated_passages(docs).collect()} == expected
+    assert {tuple(r)[:4] for r in passages.repeated_passages(docs).collect()} == expected
+
+
+def test_passages_in_many_texts_across_batches(spark):
+    """Passages that very many texts share, with other words around them, where sorted neighbours often
+    stand in different batches."""
+    rng = random.Random(8)
+    common = [[f"c{k}w{i}" for i in range(60)] for k in range(2)]
+    common[1][10:50] = common[0][10:50]  # alike in the middle only
+    texts = []
+    for i in range(150):
+        own = [f"t{i}x{j}" for j in range(30)]
+        start, end = rng.randrange(8), rng.randrange(52, 61)
+        texts.append(own[:15] + common[i % 2][start:end] + own[15:])
+    first, repeated = {}, defaultdict(set)
+    for i, own in enumerate(texts):
+        for k in range(len(own) - 49):
+            if first.setdefault(tuple(own[k:k + 50]), i) != i:
+                repeated[i].update(range(k, k + 50))
+    docs = spark.createDataFrame([(i, " ".join(own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    try:
+        found = {r.doc_id: set(range(r.first_word, r.end_word)) for r in passages.repeated_passages(docs).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == repeated
+
+
+def test_passages_of_different_texts_with_one_id(spark):
+    shared = " ".join(f"w{i}" for i in range(55))
+    rows = [(1, f"{shared} one", 5), (2, "short", 6), (2, f"before {shared}", 7), (2, f"before {shared}", 8), (None, shared, 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _spans int")
+    left = sorted(map(tuple, passages.cut_repeated_passages(docs).collect()), key=lambda r: r[2])
+    assert left == [(1, f"{shared} one", 5), (2, "short", 6), (2, "before ", 7), (2, "before ", 8), (None, shared, 9)]
+
+
+def test_columns_keep_their_values(spark):
+    docs = spark.createDataFrame([(1, "a b", "x", 5), (2, "c d", "x", 6)], "doc_id long, text string, source string, _turn int")
+    for left in (near_duplicates.drop_near_duplicates(docs), mixing.mix(docs)):
+        assert sorted({tuple(r) for r in left.collect()}) == [(1, "a b", "x", 5), (2, "c d", "x", 6)]
 
 
 def test_packing(docs, rows, empty):
@@ -179,11 +218,17 @@ def test_mixing(docs, rows, empty):
         open_sources -= full or open_sources
     taken = Counter()
     for r in found:
-        assert r.target == pytest.approx(targets[r.source]) and 0 <= r.copies <= 3
-        taken[r.source] += r.size * r.copies
+        assert r.target == pytest.approx(targets[r.source]) and len(r.finish) <= 3
+        taken[r.source] += r.size * len(r.finish)
     assert all(abs(taken[s] - targets[s]) <= max(r.size for r in found if r.source == s) for s in order)
+    laps = sorted((time, r.size) for r in found for time in r.finish)
+    assert abs(sum(size for _, size in laps) - sum(sizes.values())) <= max(r.size for r in found) / 2
+    for time, _ in laps[::20]:  # at any time, sources have sent equal shares of their targets
+        for s in order:
+            sent = sum(r.size for r in found if r.source == s for t in r.finish if t <= time)
+            assert abs(sent - time * targets[s]) <= max(r.size for r in found if r.source == s)
     mixed = mixing.mix(docs).collect()
-    assert len(mixed) == sum(r.copies for r in found)
+    assert len(mixed) == sum(len(r.finish) for r in found)
     assert {r["size"] for r in mixed} == {7}  # a column of the table's own
     assert mixing.mix(empty).count() == 0
 
