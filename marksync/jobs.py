@@ -14,7 +14,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from marksync.plans import backlog, catalog, courses, cycle, deliveries, legacy, postings
+from marksync.plans import (
+    backlog, catalog, courses, cycle, deliveries, followups, legacy, postings,
+)
 from marksync.sources import validate
 from marksync.streaming import postings as stream_postings
 from marksync.streaming import replies as stream_replies
@@ -97,6 +99,11 @@ JOBS: dict[str, Job] = {
     "catch_up_postings": deliveries.catch_up_postings,
     "posting_section_searches": deliveries.posting_section_searches,
     "explain_missing_postings": deliveries.explain_missing_postings,
+    "grade_history": followups.grade_history,
+    "section_completeness": followups.section_completeness,
+    "course_readiness": followups.course_readiness,
+    "retry_unenrolled": followups.retry_unenrolled,
+    "queue_undelivered": followups.queue_undelivered,
     "order_worklist": backlog.order_worklist,
     "student_search_requests": legacy.student_search_requests,
     "student_identities": legacy.student_identities,

@@ -82,7 +82,8 @@ def test_dedupe_and_hourly(spark, mid_dir):
 
 
 def test_a_grade_changed_back_is_sent_again(spark, small_dir, tmp_path):
-    """Totals that go from a B to an A and back, in three batches with a restart after each."""
+    """Totals that go from the lowest letter to the highest and back, with a restart after each batch. One
+    that is cleared and comes back as it was is not sent again."""
     t = Tables(spark, small_dir)
     folder = split_copy(spark, small_dir, str(tmp_path / "tables"), "grade_grades", 1)
     want = P.letter_postings(Tables(spark, folder), DEFAULT.all_time())
@@ -91,9 +92,9 @@ def test_a_grade_changed_back_is_sent_again(spark, small_dir, tmp_path):
     learner = t.learners.filter(F.col("x_number") == one.x_number).select(F.col("id").alias("userid"))
     totals = t.grade_grades.join(items.select(F.col("id").alias("itemid")), "itemid", "left_semi").join(
         learner, "userid", "left_semi")
-    scored = {k: F.lit(v).cast("decimal(10,5)") for k, v in (("first", 0), ("second", 100), ("third", 0))}
+    scored = {k: F.lit(v).cast("decimal(10,5)") for k, v in (("first", 0), ("second", 100), ("third", 0), ("cleared", None), ("back", 0))}
     out = run_dir(spark, "changed_back")
-    sent = []
+    sent, counts = [], []
     SP.incremental_letter_postings(spark, folder, out)
     for name, grade in scored.items():
         changed = totals.withColumn("finalgrade", F.when(F.lit(name == "second"), F.col("rawgrademax")).otherwise(grade))
@@ -101,4 +102,6 @@ def test_a_grade_changed_back_is_sent_again(spark, small_dir, tmp_path):
         before = SP.outbox(spark, out).count()
         SP.incremental_letter_postings(spark, folder, out)
         sent.append(SP.outbox(spark, out).count() - before)
-    assert all(n >= 1 for n in sent), sent
+        counts.append(SP.in_effect(spark, out).count())
+    assert all(n >= 1 for n in sent[:3]) and sent[3:] == [0, 0], sent
+    assert counts[3] < counts[4] == counts[2]
