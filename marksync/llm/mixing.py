@@ -76,10 +76,10 @@ def schedule(docs: DataFrame, seed: int = 0, max_repeats: int = MAX_REPEATS) ->
 def budget_end(laps: DataFrame, budget: int, n_rows: int) -> float:
     """The time up to which ``laps`` (time, size), sorted by time, use up ``budget``.
 
-    Words pass at an even rate, so equal ranges of time have about equally many of them, and no range
-    grows with the input."""
-    last = laps.agg(F.max("time")).first()[0] or 1.0
-    spread = laps.withColumn("order", ((F.col("time") / last - 0.5) * float(2**63 - 2**11) * 2).cast("long"))
+    Ranges of ``time / (1 + time)`` keep the order, and no time is so late that it stretches them: the
+    mix ends at about 1, until when words pass at an even rate."""
+    share = F.col("time") / (F.col("time") + 1)
+    spread = laps.withColumn("order", ((share - 0.5) * float(2**64 - 2**12)).cast("long"))
     through = running_sum(spread, [], "order", "size", "through", n_rows, ["time", "size"])
     return through.filter(F.col("through") - F.col("size") / 2 <= budget).agg(F.max("time")).first()[0] or 0.0
 
