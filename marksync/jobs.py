@@ -98,6 +98,7 @@ JOBS: dict[str, Job] = {
     "resume_delivery": deliveries.resume_delivery,
     "catch_up_postings": deliveries.catch_up_postings,
     "posting_section_searches": deliveries.posting_section_searches,
+    "audit_scheduled_runs": deliveries.audit_scheduled_runs,
     "explain_missing_postings": deliveries.explain_missing_postings,
     "grade_history": followups.grade_history,
     "section_completeness": followups.section_completeness,

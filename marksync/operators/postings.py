@@ -18,10 +18,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marksync.config import Config
+from marksync.config import SECONDS_PER_DAY, Config
 from marksync.functions.dates import registrar_date
 from marksync.functions.keys import course_number, section_number
 from marksync.operators.eligibility import (
@@ -62,8 +62,29 @@ def dedupe_postings(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*key).agg(best.alias("_p")).select("_p.*")
 
 
+def with_earlier_states(rows: DataFrame, found: str, time: str) -> DataFrame:
+    """Grades joined with dated rows, as seen over time: each row as it is, and each grade once
+    more without ``time``, valid ``until`` the first of its dated rows appeared."""
+    first = F.min(F.coalesce(time, F.lit(0))).over(Window.partitionBy("gradeid"))
+    none = F.lit(None).cast("bigint")
+    now = F.struct(F.col(time).alias("time"), none.alias("until"))
+    before = F.struct(none.alias("time"), F.col("_first").alias("until"))
+    had_none = F.col(found).isNotNull() & (F.col(time) == F.col("_first"))
+    states = F.when(had_none, F.array(now, before)).otherwise(F.array(now))
+    return rows.withColumn("_first", first).withColumn("_state", F.explode(states)).withColumns(
+        {time: F.col("_state.time"), "until": F.col("_state.until")}).drop("_first", "_state")
+
+
+def due_period(seen: Sequence[str], recent: Column, days: int | None) -> list[Column]:
+    """``due_from``, when the last of the ``seen`` times has passed, and ``due_until``, when a state
+    ends or its most ``recent`` time leaves the look-back (NULL: never)."""
+    leaves = recent + F.lit(None if days is None else days * SECONDS_PER_DAY).cast("bigint")
+    return [F.greatest(F.lit(0).cast("bigint"), *seen).alias("due_from"),
+            F.least("until", leaves).alias("due_until")]
+
+
 def _shape(rows: DataFrame, name: Column, grade_in_key: Column, letter: Column,
-           evidence: Column, branch: int, zone: str) -> DataFrame:
+           evidence: Column, branch: int, zone: str, more: Sequence[Column] = ()) -> DataFrame:
     return rows.select(
         record_key(F.col("idnumber"), F.col("x_number"), grade_in_key).alias("uniqer"),
         name.alias("name"),
@@ -74,7 +95,7 @@ def _shape(rows: DataFrame, name: Column, grade_in_key: Column, letter: Column,
         registrar_date(evidence, zone).alias("finaldate"),
         "courseid", "idnumber",
         evidence.alias("evidence_epoch"),
-        F.lit(branch).alias("branch"), "userid",
+        F.lit(branch).alias("branch"), "userid", *more,
     )
 
 
@@ -85,7 +106,8 @@ def program_items(items: DataFrame, courses: DataFrame) -> DataFrame:
     return items.join(courses.select(F.col("id").alias("courseid")), "courseid", "left_semi")
 
 
-def letter_evidence(t, cfg: Config, items: DataFrame | None = None) -> DataFrame:
+def letter_evidence(t, cfg: Config, items: DataFrame | None = None,
+                    timed: bool = False) -> DataFrame:
     """Evidence of both letter branches as one table, one row per piece of evidence:
 
     * branch 0: a latest submitted final assignment, dated by the submission;
@@ -93,7 +115,8 @@ def letter_evidence(t, cfg: Config, items: DataFrame | None = None) -> DataFrame
       by the attempt, else by the grade; its grade goes into the record key.
 
     ``recent_a``/``recent_b`` are the times the look-back tests for the branch (the course
-    total's time is added for branch 0 once totals are joined).
+    total's time is added for branch 0 once totals are joined). ``timed`` adds the quiz grades as
+    they were before their first attempt, and ``until`` when.
     """
     items = items if items is not None else t.grade_items
     assign = assignment_evidence(t.attempts, items).filter(
@@ -107,16 +130,23 @@ def letter_evidence(t, cfg: Config, items: DataFrame | None = None) -> DataFrame
     quiz = quiz_evidence(items, t.grade_grades, t.attempts).filter(
         letter_final(F.col("activityname"), cfg)
         & F.col("item_grade").isNotNull() & (F.col("item_grade") >= 0)
-    ).select(
+    )
+    until = []
+    if timed:
+        quiz = with_earlier_states(quiz, "attemptid", "timefinish").withColumn(
+            "evidence_epoch", F.coalesce("timefinish", "item_time"))
+        assign = assign.withColumn("until", F.lit(None).cast("bigint"))
+        until = ["until"]
+    quiz = quiz.select(
         "courseid", "userid", F.lit(BRANCH_QUIZ).alias("branch"), "evidence_epoch",
         F.col("timefinish").alias("recent_a"), F.col("item_time").alias("recent_b"),
-        F.col("item_grade").alias("key_grade"),
+        F.col("item_grade").alias("key_grade"), *until,
     )
     return assign.unionByName(quiz)
 
 
-def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BRANCH_QUIZ)
-                      ) -> DataFrame:
+def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNMENT, BRANCH_QUIZ),
+                      due_days: int | None = None) -> DataFrame:
     """Both letter branches through one join plan, each row kept under its branch's rules; one
     row per piece of evidence, with the learner's ``userid``.
 
@@ -131,6 +161,9 @@ def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNME
 
     Both need a registrar enrolment, a student number, an undeleted account and a
     non-negative course total.
+
+    With ``due_days``, rows also tell from when until when (``due_from``, ``due_until``) a run that
+    looks back so many days finds them, and include what only earlier runs found.
     """
     courses = letter_courses(t.courses, cfg, course_ids)
     has_site = site_scale_exists(t.grade_letters)
@@ -140,7 +173,8 @@ def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNME
     items = program_items(t.grade_items, courses)
     cutoff = cfg.letter_cutoff
     is_assignment = F.col("branch") == BRANCH_ASSIGNMENT
-    evidence = letter_evidence(t, cfg, items).filter(F.col("branch").isin(list(branches))).filter(
+    timed = due_days is not None
+    evidence = letter_evidence(t, cfg, items, timed).filter(F.col("branch").isin(list(branches))).filter(
         is_assignment | changed_since(cutoff, F.col("recent_a"), F.col("recent_b")))
     totals = course_totals(items, t.grade_grades).filter(
         F.col("total").isNotNull() & (F.col("total") >= 0)
@@ -157,7 +191,9 @@ def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNME
     completed = t.completions.filter(
         (F.col("kind") == "course") & F.col("timecompleted").isNotNull()
     ).join(in_program, "courseid", "left_semi").groupBy("courseid", "userid").agg(
-        F.max(F.coalesce(F.col("reaggregate") == 0, F.lit(False))).alias("settled"))
+        F.max(F.coalesce(F.col("reaggregate") == 0, F.lit(False))).alias("settled"),
+        F.min(F.when(F.col("reaggregate") == 0, F.col("timecompleted"))).alias("settled_at"),
+        F.min("timecompleted").alias("completed_at"))
     rules = F.when(
         is_assignment, F.col("has_sis") & F.col("settled") & F.lit(has_site)
     ).otherwise(F.col("has_idnumber"))
@@ -170,6 +206,13 @@ def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNME
         .join(scales.select("courseid", "bands"), "courseid")
     )
     grade_in_key = F.when(is_assignment, F.col("total")).otherwise(F.col("key_grade"))
+    period = []
+    if timed:
+        rows = rows.withColumn("done_at", F.when(is_assignment, F.col("settled_at")).otherwise(
+            F.col("completed_at")))
+        newest = F.greatest("recent_a", F.when(is_assignment, F.col("total_time")).otherwise(
+            F.col("recent_b")))
+        period = due_period(["recent_a", "recent_b", "total_time", "done_at"], newest, due_days)
     return rows.select(
         record_key(F.col("idnumber"), F.col("x_number"), grade_in_key).alias("uniqer"),
         F.col("cat_name").alias("name"),
@@ -178,7 +221,7 @@ def letter_candidates(t, cfg: Config, course_ids=None, branches=(BRANCH_ASSIGNME
         "x_number",
         letter_of(F.col("total"), F.col("total_max"), F.col("bands")).alias("finallettergrade"),
         registrar_date(F.col("evidence_epoch"), cfg.zone).alias("finaldate"),
-        "courseid", "idnumber", "evidence_epoch", "branch", "userid",
+        "courseid", "idnumber", "evidence_epoch", "branch", "userid", *period,
     )
 
 
@@ -214,24 +257,26 @@ def merge_letter_branches(assignment: DataFrame, quiz: DataFrame) -> DataFrame:
         assignment.select(*WIDE_COLUMNS).unionByName(quiz.select(*WIDE_COLUMNS)))
 
 
-def merge_branch_rows(both: DataFrame, each_course: bool = False) -> DataFrame:
+def merge_branch_rows(both: DataFrame, each_course: bool = False,
+                      apart: Sequence[str] = ()) -> DataFrame:
     """Distinct union of the two letter branches, then one row per non-NULL record key: the
     quiz row beats the assignment row, then the latest evidence. Rows with a NULL record key
     are kept once each.
 
     One aggregation does both: the grouping key is the record key, plus every posting column
-    when the record key is NULL (so those rows only merge with exact repeats).
+    when the record key is NULL (so those rows only merge with exact repeats). Rows that differ in a
+    column of ``apart`` never merge; those columns follow the others.
     """
     no_key = F.col("uniqer").isNull()
     key = [F.col("uniqer")] + [F.when(no_key, F.col(c)).alias(f"_k_{c}")
                                for c in POSTING_COLUMNS if c != "uniqer"]
     key += [F.col(c).alias("_k_course") for c in _course_key(each_course)]
-    return both.groupBy(*key).agg(
+    return both.groupBy(*key, *apart).agg(
         F.max_by(
             F.struct(*WIDE_COLUMNS),
             F.struct("branch", "evidence_epoch", "finallettergrade", "finaldate", "courseid"),
         ).alias("_p")
-    ).select("_p.*")
+    ).select("_p.*", *apart)
 
 
 def letter_postings(t, cfg: Config, course_ids: Column | None = None,
@@ -242,10 +287,11 @@ def letter_postings(t, cfg: Config, course_ids: Column | None = None,
     return merge_branch_rows(letter_rows(t, cfg, course_ids, each_course=each_course), each_course)
 
 
-def pass_candidates(t, cfg: Config, course_ids: Column | None = None) -> DataFrame:
+def pass_candidates(t, cfg: Config, course_ids: Column | None = None,
+                    due_days: int | None = None) -> DataFrame:
     """Pass evidence, one row per piece: the final item grade and the course total both reach the threshold.
     Deletion and course completion are not tested; a registrar enrolment and a platform
-    enrolment by the registrar method are."""
+    enrolment by the registrar method are. ``due_days`` as in :func:`letter_candidates`."""
     program = pass_courses(t.courses, cfg, course_ids)
     courses = program.select(F.col("id").alias("courseid"), "idnumber")
     items = program_items(t.grade_items, program)
@@ -256,6 +302,11 @@ def pass_candidates(t, cfg: Config, course_ids: Column | None = None) -> DataFra
         pass_final(F.col("itemname"), cfg)
         & F.coalesce(reaches(F.col("item_grade"), F.col("item_max"), pct), F.lit(False))
     )
+    period = []
+    if due_days is not None:
+        finals = with_earlier_states(finals, "completionid", "completion_time")
+        times = ["completion_time", "item_time", "total_time"]
+        period = due_period(times, F.greatest(*times), due_days)
     totals = course_totals(items, t.grade_grades).filter(
         F.coalesce(reaches(F.col("total"), F.col("total_max"), pct), F.lit(False))
     )
@@ -272,7 +323,7 @@ def pass_candidates(t, cfg: Config, course_ids: Column | None = None) -> DataFra
     )
     return _shape(
         rows, F.lit(None).cast("string"), F.col("total"), F.lit("Pass"),
-        F.col("evidence_epoch"), BRANCH_PASS, cfg.zone,
+        F.col("evidence_epoch"), BRANCH_PASS, cfg.zone, period,
     )
 
 

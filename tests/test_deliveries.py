@@ -1,6 +1,7 @@
 """Following up scheduled runs, and the identities of people. Log rows and names are made up."""
 
 import json
+import os
 from collections import Counter, defaultdict
 from datetime import datetime
 from decimal import Decimal
@@ -12,6 +13,7 @@ from marksync.operators import linkage
 from marksync.plans import catalog, courses, deliveries, postings
 from marksync.sources.schemas import RUN_SCHEMAS, SCHEMAS
 from marksync.sources.tables import Tables
+from conftest import data_dir
 from tables import write_tables
 
 NOW = datetime(2025, 1, 1)
@@ -149,3 +151,24 @@ def test_chosen_courses_are_derived_one_by_one(spark, tmp_tables):
     chosen = spark.createDataFrame([(i,) for i in ids], "id bigint")
     assert sorted(r.courseid for r in postings.post_course_grades(spark, folder, chosen).collect()) == [1, 2, 3, 4]
     assert postings.pass_postings(spark, folder, DEFAULT.all_time()).count() == 2
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_audit_finds_what_a_run_at_that_time_derives(spark, folder):
+    path = os.path.join(data_dir(), folder)
+    if not os.path.isdir(path):
+        pytest.skip("no such tables")
+    t = Tables(spark, path)
+    audited = {r.run_id: r for r in deliveries.audit_scheduled_runs(spark, path).collect()}
+    runs = sorted(t.sync_runs.filter("program in ('letter', 'pass')").collect(), key=lambda r: (r.program, r.started_at))
+    assert len(audited) == len(runs)
+    key = ("coursenumber", "sectionnumber", "x_number")
+    for run in runs[::len(runs) // 6]:
+        seen = {name: getattr(t, name).filter(f"coalesce({time} <= {run.started_at}, true)") for name, time in (
+            ("grade_grades", "timemodified"), ("attempts", "timemodified"), ("completions", "timecompleted"))}
+        derive = {"letter": deliveries.P.letter_postings, "pass": deliveries.P.pass_postings}[run.program]
+        due = derive(t.replace(**seen), DEFAULT.with_(as_of=run.started_at)).select(*key, "finallettergrade").distinct().collect()
+        log = t.sync_log.filter(f"run_id = {run.run_id} and outcome in ('request', 'held')").select(*key).distinct().collect()
+        planned = sum(tuple(row[:3]) in set(map(tuple, log)) for row in due)
+        assert tuple(audited[run.run_id])[3:] == (len(due), planned, len(due) - planned)
+    assert sum(r.due for r in audited.values()) and sum(r.planned for r in audited.values())
