@@ -5,17 +5,17 @@ over all of them. A forward recursion over the lattice of pieces adds them up in
 hold a space at their start only, so the sum factors into words: each distinct word is scored once,
 whatever the number of its occurrences, and a text adds up its words and one end.
 
-Words of the training texts are pieces too, as likely as they are frequent, so a known word has one
-way more. The rest of the probability, as large as new words are common, goes to the pieces of the
-vocabulary, which are estimated from the distinct training words. A smoothed unigram model of whole
-words serves as the base to compare with.
+Files of byte pairs rank their pieces but give them no probabilities. These are fitted to all words of
+the training texts, each as often as it occurs: from the tokeniser's own cuts first, then from the
+expected number of times that each piece is used over all cuts. A smoothed unigram model of whole words
+serves as the base to compare with.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -28,12 +28,15 @@ from pyspark.sql import functions as F
 from marksync.llm.components import stored
 from marksync.llm.words import Substrings, columns, hash_strings, mixed, owners, split_words, sums, text_slices
 
-VOCABULARY_FILE = "byte_bpe_50k.tiktoken"
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words with more than this share of all occurrences are sent to every task; there can be no more
 #: than a million of them.
 FREQUENT = 1e-6
+#: Added to the count of each piece and of the end.
+SMOOTHING = 0.1
 WORDS = "word string, n long"
+PIECES = "piece long, n double"
 SCORED = "word long, n long, known int, base double, score double"
 PARTS = ("row long, doc_id long, held_out boolean, word long, times long, n_tokens long, n_known long, "
          "base_score double, score double")
@@ -59,75 +62,118 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, WORDS).groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def piece_counts(words: DataFrame, vocabulary: dict[bytes, int]) -> np.ndarray:
-    """How often each piece occurs in the distinct words of the training texts, each cut by the
-    vocabulary's own tokeniser. One row for each piece reaches the driver."""
-    size = max(vocabulary.values()) + 1
+class Lattice:
+    """All ways to cut words, with a space before them, into pieces of given log probabilities.
+
+    Words are worked on byte by byte together, the longest first in the arrays, so that those that
+    reach a byte stand at the front. Each word has a node for every number of bytes.
+    """
+
+    def __init__(self, pieces: list[bytes], log_probabilities: np.ndarray):
+        hashes, lengths = hash_strings(pa.array(pieces, pa.binary())), np.fromiter(map(len, pieces), np.int64, len(pieces))
+        order = np.argsort(hashes)
+        self.log_probabilities = log_probabilities
+        self.by_length = {int(n): (hashes[at], at) for n in np.unique(lengths) for at in [order[lengths[order] == n]]}
+
+    def place(self, words: pa.Array) -> None:
+        spaced = pc.binary_join_element_wise("", words, " ")
+        lengths = pc.binary_length(spaced).to_numpy().astype(np.int64)
+        self.order = np.argsort(-lengths, kind="stable")
+        self.hashes = Substrings(spaced.take(pa.array(self.order)))
+        self.lengths = lengths[self.order]
+        self.first = self.hashes.starts + np.arange(len(lengths))
+
+    def ending(self, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Pieces that end after ``end`` bytes of a word: the nodes they lead from and to, and which."""
+        reaching = int(np.searchsorted(-self.lengths, -end, side="right"))
+        start, to = self.hashes.starts[:reaching], self.first[:reaching] + end
+        for size, (pieces, which) in self.by_length.items():
+            if size <= end:
+                wanted = self.hashes.between(start + end - size, start + end)
+                at = np.minimum(np.searchsorted(pieces, wanted), len(pieces) - 1)
+                found = np.flatnonzero(pieces[at] == wanted)
+                yield to[found] - size, to[found], which[at[found]]
+
+    def forward(self) -> np.ndarray:
+        """For each node, the log probability of all ways that lead to it."""
+        ways = np.full(int(self.lengths.sum()) + len(self.lengths), -np.inf)
+        ways[self.first] = 0
+        for end in range(1, int(self.lengths.max(initial=0)) + 1):
+            for before, after, which in self.ending(end):
+                ways[after] = np.logaddexp(ways[after], ways[before] + self.log_probabilities[which])
+        return ways
+
+    def score(self, words: pa.Array) -> np.ndarray:
+        """The log probability of each word."""
+        self.place(words)
+        out = np.empty(len(words))
+        out[self.order] = self.forward()[self.first + self.lengths]
+        return out
+
+    def uses(self, words: pa.Array, times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the words, each of which occurs so many ``times``."""
+        self.place(words)
+        ways = self.forward()
+        passed = np.zeros(len(ways))
+        passed[self.first + self.lengths] = times[self.order]
+        total = np.zeros(len(self.log_probabilities))
+        for end in range(int(self.lengths.max(initial=0)), 0, -1):
+            for before, after, which in self.ending(end):
+                share = passed[after] * np.exp(ways[before] + self.log_probabilities[which] - ways[after])
+                passed[before] += share
+                np.add.at(total, which, share)
+        return total
+
+
+def total_uses(words: DataFrame, size: int, uses: Callable[[], Callable[[pa.Array, np.ndarray], np.ndarray]]) -> np.ndarray:
+    """The sum of ``uses()(words, times)`` over all training words. One row for each piece reaches the
+    driver."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
-        total = np.zeros(size)
+        of, total = uses(), np.zeros(size)
         for batch in batches:
-            found = [encoding.encode_ordinary(f" {w}") for w in batch.column("word").to_pylist()]
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            ids = np.fromiter((i for x in found for i in x), np.int64, lengths.sum())
-            total += np.bincount(ids, minlength=size)
+            total += of(batch.column("word"), batch.column("n").to_numpy())
         used = np.flatnonzero(total)
-        yield columns("piece long, n long", used, total[used].astype(np.int64))
+        yield columns(PIECES, used, total[used])
 
-    rows = words.filter("n > 0").mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n").alias("n")).collect()
     counts = np.zeros(size)
-    for row in rows:
+    for row in words.filter("n > 0").mapInArrow(count, PIECES).groupBy("piece").agg(F.sum("n").alias("n")).collect():
         counts[row["piece"]] = row["n"]
     return counts
 
 
-class Lattice:
-    """Marginal probabilities of words under the natural log probabilities of pieces."""
+def fit_pieces(words: DataFrame, pieces: list[bytes], ends: int, rounds: int) -> np.ndarray:
+    """Natural log probabilities of the pieces, in order of their ranks, and of the end of a text."""
 
-    def __init__(self, pieces: list[bytes], log_probabilities: np.ndarray):
-        hashes, lengths = hash_strings(pa.array(pieces, pa.binary())), np.fromiter(map(len, pieces), np.int64, len(pieces))
-        order = np.argsort(hashes)
-        self.by_length = {int(n): (hashes[at], log_probabilities[at])
-                          for n in np.unique(lengths) for at in [order[lengths[order] == n]]}
+    def tokenised() -> Callable[[pa.Array, np.ndarray], np.ndarray]:
+        encoding = tiktoken.Encoding("pieces", pat_str=SPLIT, mergeable_ranks={p: i for i, p in enumerate(pieces)}, special_tokens={})
 
-    def score(self, words: pa.Array) -> np.ndarray:
-        """The log probability of each word with a space before it.
+        def uses(words: pa.Array, times: np.ndarray) -> np.ndarray:
+            found = [encoding.encode_ordinary(f" {w}") for w in words.to_pylist()]
+            lengths = np.fromiter(map(len, found), np.int64, len(found))
+            ids = np.fromiter((i for x in found for i in x), np.int64, lengths.sum())
+            return np.bincount(ids, np.repeat(times, lengths), minlength=len(pieces))
 
-        ``ways`` holds, for every word and number of bytes, that of all ways to cut so many bytes
-        into pieces. Words are extended byte by byte together, the longest first in the arrays, so
-        that those still unfinished stand at the front.
-        """
-        spaced = pc.binary_join_element_wise("", words, " ")
-        lengths = pc.binary_length(spaced).to_numpy().astype(np.int64)
-        order = np.argsort(-lengths, kind="stable")
-        hashes = Substrings(spaced.take(pa.array(order)))
-        lengths = lengths[order]
-        first = hashes.starts + np.arange(len(lengths))
-        ways = np.full(int(lengths.sum()) + len(lengths), -np.inf)
-        ways[first] = 0
-        for end in range(1, int(lengths.max(initial=0)) + 1):
-            open_words = int(np.searchsorted(-lengths, -end, side="right"))
-            start, to = hashes.starts[:open_words], first[:open_words] + end
-            for size, (pieces, values) in self.by_length.items():
-                if size <= end:
-                    wanted = hashes.between(start + end - size, start + end)
-                    at = np.minimum(np.searchsorted(pieces, wanted), len(pieces) - 1)
-                    found = np.flatnonzero(pieces[at] == wanted)
-                    ways[to[found]] = np.logaddexp(ways[to[found]], ways[to[found] - size] + values[at[found]])
-        out = np.empty(len(lengths))
-        out[order] = ways[first + lengths]
-        return out
+        return uses
+
+    def logs(counts: np.ndarray) -> np.ndarray:
+        smoothed = np.append(counts, ends) + SMOOTHING
+        return np.log(smoothed / smoothed.sum())
+
+    found = logs(total_uses(words, len(pieces), tokenised))
+    for _ in range(rounds):
+        found = logs(total_uses(words, len(pieces), lambda now=found[:-1]: Lattice(pieces, now).uses))
+    return found
 
 
-def likelihood(docs: DataFrame, held_out: Column, vocabulary_file: str | None = None) -> DataFrame:
+def likelihood(docs: DataFrame, held_out: Column, vocabulary_file: str | None = None, rounds: int = 2) -> DataFrame:
     """For every row of ``docs`` (doc_id, text): ``n_tokens``, its words and one end; ``n_known``, those
     that occur in the training texts; ``train_tokens``, how many tokens those have; ``base_score``, the
     log10 probability under smoothed word frequencies; and ``score``, that under the piece model.
 
     Rows for which ``held_out`` holds are scored and not learnt from. A-Z count as a-z. A null or
     empty text is one end. Each row has a result of its own, whatever its id. Where nothing is left
-    to learn from, all pieces are equally likely.
+    to learn from, all pieces are equally likely. Pieces are fitted in so many ``rounds``.
     """
     file = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY_FILE)
     vocabulary = read_vocabulary(file)
@@ -139,21 +185,16 @@ def likelihood(docs: DataFrame, held_out: Column, vocabulary_file: str | None =
     train_tokens = in_words + ends
     spread = train_tokens + distinct + (ends > 0) + 1
 
-    pieces = np.append(piece_counts(words, vocabulary), ends > 0) + 1
-    log_pieces = np.log(pieces / pieces.sum())
-    lattice_pieces = sorted(vocabulary, key=vocabulary.get)
-    values = log_pieces[[vocabulary[p] for p in lattice_pieces]]
-    new_word = (spread - train_tokens) / spread
-    per_end = (float(np.log10((ends + 1) / spread)), float(np.log10(ends / spread + new_word * np.exp(log_pieces[-1]))))
+    pieces = sorted(vocabulary, key=vocabulary.get)
+    values = fit_pieces(words, pieces, ends, rounds)
+    per_end = (float(np.log10((ends + 1) / spread)), float(values[-1] / np.log(10)))
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(lattice_pieces, values)
+        lattice = Lattice(pieces, values[:-1])
         for batch in batches:
             n = batch.column("n").to_numpy()
-            whole = np.log(np.maximum(n, 1e-300) / spread)
-            score = np.logaddexp(whole, np.log(new_word) + lattice.score(batch.column("word"))) / np.log(10)
             yield columns(SCORED, hash_strings(batch.column("word")).view(np.int64), n, (n > 0).astype(np.int32),
-                          np.log10((n + 1) / spread), score)
+                          np.log10((n + 1) / spread), lattice.score(batch.column("word")) / np.log(10))
 
     scored = stored(words.mapInArrow(score_words, SCORED), "words")
     frequent = scored.filter(F.col("n") > F.lit(FREQUENT * train_tokens)).orderBy("word").toArrow()

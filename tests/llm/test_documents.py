@@ -1,5 +1,6 @@
 """Operators on documents against plain versions of what they compute. All texts are made up."""
 
+import base64
 import math
 import os
 import random
@@ -8,6 +9,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import tiktoken
 
 import corpus_pipeline
 from marksync.llm import language, likelihood, mixing, near_duplicates, packing, passages, repetition
@@ -245,6 +247,40 @@ def test_likelihood(docs, rows, empty):
     assert likelihood.likelihood(empty, empty["doc_id"] == 1).count() == 0
 
 
+def cuts(word, pieces):
+    """All ways to cut a word into pieces."""
+    return [[]] if not word else [[p, *rest] for p in pieces if word.startswith(p) for rest in cuts(word[len(p):], pieces)]
+
+
+def test_likelihood_adds_up_all_cuts(spark, tmp_path):
+    pieces = [bytes([b]) for b in range(256)] + [b" a", b"ab", b" ab", b"ba", b"bab", b" aba"]
+    file = tmp_path / "pieces"
+    file.write_text("".join(f"{base64.b64encode(p).decode()} {i}\n" for i, p in enumerate(pieces)))
+    texts = {1: "ab abab ab", 2: "Baba é", 3: None, 4: "abba aba", 5: "ab abab new", 6: "ab"}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    found = {r.doc_id: r.score for r in likelihood.likelihood(table, table["doc_id"] >= 5, str(file), rounds=2).collect()}
+
+    learnt = Counter(f" {w}".encode() for i, text in texts.items() if i < 5 for w in words(text))
+    encoding = tiktoken.Encoding("own", pat_str=likelihood.SPLIT, mergeable_ranks={p: i for i, p in enumerate(pieces)}, special_tokens={})
+    uses = Counter()
+    for word, n in learnt.items():
+        for i in encoding.encode_ordinary(word.decode()):
+            uses[pieces[i]] += n
+    for _ in range(3):
+        total = sum(uses.values()) + 4 + likelihood.SMOOTHING * (len(pieces) + 1)
+        chance = {p: (uses[p] + likelihood.SMOOTHING) / total for p in pieces}
+        weights = {w: [(math.prod(chance[p] for p in cut), cut) for cut in cuts(w, pieces)]
+                   for w in {*learnt, *(f" {w}".encode() for text in texts.values() for w in words(text))}}
+        uses = Counter()
+        for word, n in learnt.items():
+            for weight, cut in weights[word]:
+                for p in cut:
+                    uses[p] += n * weight / sum(w for w, _ in weights[word])
+    for i, text in texts.items():
+        own = [sum(weight for weight, _ in weights[f" {w}".encode()]) for w in words(text)]
+        assert found[i] == pytest.approx(sum(map(math.log10, [*own, (4 + likelihood.SMOOTHING) / total])))
+
+
 def test_pipeline(spark, docs, empty):
     for table in (docs, empty):
         for name, stage in corpus_pipeline.STAGES:
