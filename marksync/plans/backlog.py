@@ -25,6 +25,7 @@ from marksync.operators import replies as R
 from marksync.session import new_run_dir
 from marksync.sources.sinks import write_csv, write_table
 from marksync.sources.tables import Tables
+from marksync.sources.versions import in_force, put_in_force, record_of
 
 REQUEST, HELD = "request", "held"
 ACTION_GRADE, ACTION_DROP = "grade", "drop"
@@ -107,10 +108,15 @@ def settled_backlog(ledger: DataFrame, replies: DataFrame, cfg: Config = DEFAULT
 
 def audit_lines(ledger: DataFrame, replies: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
     """One line per attempted grade post of the backlog run that has a grade reply."""
+    return audit_of(ledger, post_outcomes(replies), cfg)
+
+
+def audit_of(ledger: DataFrame, outcomes: DataFrame, cfg: Config = DEFAULT) -> DataFrame:
+    """:func:`audit_lines` for replies that are judged already."""
     planned = plan_backlog(ledger, cfg).filter(
         (F.col("action") == ACTION_GRADE) & (F.col("outcome") == REQUEST)
     ).select(F.col("id").alias("_pid"), "finaldate")
-    outcomes = post_outcomes(replies).filter(F.col("kind") == R.GRADE)
+    outcomes = outcomes.filter(F.col("kind") == R.GRADE)
     rows = ledger.select("id", "x_number", "coursenumber", "sectionnumber", "csobjectid", "grade")
     return (
         rows.join(planned, rows["id"] == planned["_pid"])
@@ -134,14 +140,25 @@ def audit_csv(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> Da
 def settle_backlog(spark: SparkSession, tables_dir: str, cfg: Config = DEFAULT) -> DataFrame:
     """Folds the replies into the ledger: writes the audit CSV and the next ledger version.
 
-    A rerun (or a restart after a failure) replays the same replies onto the same ledger and
-    gives the same version, so only rows still unposted in it are worked on next time.
+    The next run over the same extract goes on from that version: it folds in only outcomes that are
+    new since then, and audits only posts of rows that were still unposted. A run that broke off
+    leaves the version before it in force.
     """
     t = Tables(spark, tables_dir)
     out = new_run_dir(spark, "settle_backlog")
-    lines = write_table(audit_lines(t.ledger, t.registrar_replies, cfg), f"{out}/audit")
+    record = record_of(spark, "settle_backlog", t.ledger)
+    number, last = in_force(spark, record)
+    outcomes = write_table(post_outcomes(t.registrar_replies), f"{out}/outcomes")
+    ledger, fresh = t.ledger, outcomes
+    if last:
+        ledger = spark.read.schema(t.ledger.schema).parquet(f"{last}/ledger")
+        known = spark.read.schema(outcomes.schema).parquet(f"{last}/outcomes").select("sid", "seq")
+        fresh = outcomes.join(known, ["sid", "seq"], "left_anti")
+    lines = write_table(audit_of(ledger, fresh, cfg), f"{out}/audit")
     write_csv(lines, f"{out}/audit_csv")
-    return write_table(settled_backlog(t.ledger, t.registrar_replies, cfg), f"{out}/ledger")
+    settled = write_table(L.apply_outcomes(ledger, fresh, cfg.as_of, cfg.zone), f"{out}/ledger")
+    put_in_force(spark, record, number + 1, out)
+    return settled
 
 
 def preview_settlement(ledger: DataFrame, replies: DataFrame, cfg: Config = DEFAULT) -> DataFrame:

@@ -163,3 +163,26 @@ def test_reconcile_stops_when_a_state_comes_back(spark, small_dir, monkeypatch):
     ones = t.replace(ledger=t.ledger.withColumn("undostatus", F.lit(1).cast("int")))
     with pytest.raises(RuntimeError, match="earlier state"):
         cycle.reconcile(spark, ones, new_run_dir(spark, "test_reconcile_repeats"))
+
+
+def test_settling_goes_on_from_the_last_complete_version(spark, mid_dir, tmp_tables, monkeypatch):
+    t = Tables(spark, mid_dir)
+    t.ledger.write.parquet(f"{tmp_tables}/ledger.parquet")
+    later = t.registrar_replies.filter("sid % 2 = 0")
+    t.registrar_replies.filter("sid % 2 = 1").write.parquet(f"{tmp_tables}/registrar_replies.parquet")
+    first = backlog.settle_backlog(spark, tmp_tables)
+    same(first, backlog.settled_backlog(t.ledger, t.registrar_replies.filter("sid % 2 = 1")))
+
+    later.write.mode("append").parquet(f"{tmp_tables}/registrar_replies.parquet")
+    tomorrow = DEFAULT.with_(as_of=DEFAULT.as_of + 86400)
+    with monkeypatch.context() as broken:
+        broken.setattr(backlog, "put_in_force", lambda *_: 1 / 0)  # the run ends before its version counts
+        with pytest.raises(ZeroDivisionError):
+            backlog.settle_backlog(spark, tmp_tables, DEFAULT.with_(as_of=1))
+    second = backlog.settle_backlog(spark, tmp_tables, tomorrow)
+    same(second, backlog.settled_backlog(first, later, tomorrow))
+    same(second, backlog.settle_backlog(spark, tmp_tables, DEFAULT.with_(as_of=1)))
+
+    # A new extract of the ledger begins anew.
+    t.ledger.write.mode("overwrite").parquet(f"{tmp_tables}/ledger.parquet")
+    same(backlog.settle_backlog(spark, tmp_tables), backlog.settled_backlog(t.ledger, t.registrar_replies))
