@@ -20,8 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marksync.llm.words import (columns, hash_strings, inside, mixed, owners, split_words, sums,
-                                text_slices, window_hashes)
+from marksync.llm.words import (BASE, BASE_INVERSE, columns, hash_strings, inside, mixed, owners, powers,
+                                split_words, sums, text_slices, window_hashes)
 
 SYMBOLS = "#*$%&|<>"
 SCHEMA = ("doc_id long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
@@ -46,8 +46,9 @@ def common_prefixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The suffixes that share their first symbol with another, sorted, and how many symbols each
     has in common with the one before it (0 at the start of a group).
 
-    Prefix doubling: suffixes are ranked by their first 1, 2, 4, ... symbols until no two tie. The
-    ranks of each round are kept, and going down through them gives the common prefixes.
+    Prefix doubling: suffixes are ranked by their first 1, 2, 4, ... symbols until no two tie. Common
+    prefixes are then found from the finished order by halving steps over hashes of runs of symbols, so
+    memory doesn't depend on the number of rounds.
     """
     n = len(symbols)
     active = np.flatnonzero(np.bincount(symbols, minlength=n)[symbols] > 1)
@@ -55,7 +56,7 @@ def common_prefixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     m = len(suffixes)
     rank = np.arange(m, m + n + 1)  # all different
     rank[suffixes] = np.searchsorted(symbols[suffixes], symbols[suffixes])
-    levels, step, tied = [rank], 1, np.arange(m)
+    step, tied = 1, np.arange(m)
     while len(tied):
         at = suffixes[tied]
         key = rank[at] * (m + n + 1) + rank[np.minimum(at + step, n)]
@@ -65,16 +66,21 @@ def common_prefixes(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         first = np.ones(len(at), bool)
         first[1:] = key[1:] != key[:-1]
         group = np.cumsum(first) - 1
-        rank = rank.copy()
         rank[at] = tied[np.flatnonzero(first)][group]
-        levels.append(rank)
         tied = tied[np.bincount(group)[group] > 1]
         step *= 2
+    del rank
+    total = np.zeros(n + 1, np.uint64)
+    np.cumsum(mixed(symbols.astype(np.uint64) + np.uint64(1)) * powers(BASE, n), out=total[1:])
+    back = powers(BASE_INVERSE, n + 1)
     common = np.zeros(m, np.int64)
-    for k in reversed(range(len(levels))):
-        left = np.minimum(suffixes[:-1] + common[1:], n)
-        right = np.minimum(suffixes[1:] + common[1:], n)
-        common[1:] += (levels[k][left] == levels[k][right]) << k
+    while step:
+        left, right = suffixes[:-1] + common[1:], suffixes[1:] + common[1:]
+        fits = np.flatnonzero(np.maximum(left, right) + step <= n)
+        left, right = left[fits], right[fits]
+        same = (total[left + step] - total[left]) * back[left] == (total[right + step] - total[right]) * back[right]
+        common[1 + fits[same]] += step
+        step >>= 1
     return suffixes, common
 
 
@@ -138,10 +144,10 @@ def within_limits(max_fraction: float, max_repeat: int) -> Column:
             & (F.col("longest_repeat") <= max_repeat))
 
 
-def filter_repetition(spark: SparkSession, sf_dir: str, max_fraction: float = 0.3,
+def filter_repetition(spark: SparkSession, sf_dir: str, max_fraction: float = 0.2,
                       max_repeat: int = 50) -> DataFrame:
     """Quality verdict on every document: ``base_failed`` for those under 20 words or with over 30%
-    of words repeated, ``kept`` for those that also stay within the two repetition limits."""
+    of words repeated, ``kept`` for those that also stay within the two stricter repetition limits."""
     measured = repetition(spark.read.parquet(f"{sf_dir}/documents.parquet"))
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     return measured.withColumn("base_failed", failed).withColumn(

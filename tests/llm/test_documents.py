@@ -69,6 +69,33 @@ def test_repetition(docs, rows, empty):
     assert repetition.repetition(empty).count() == 0
 
 
+def test_repetition_verdicts(spark, tmp_path):
+    rng = random.Random(3)
+    def fresh(n):
+        return [f"w{rng.randrange(10**9)}{rng.choice(['', '', '#', '<|>'])}" for _ in range(n)]
+    def repeating(n, size, times):
+        own = fresh(size)
+        return " ".join(w for part in range(times) for w in [*fresh(n), *own])
+    texts = [None, "", " \n ", "one two", " ".join(fresh(19)), " ".join(fresh(20)), repeating(30, 10, 4), repeating(40, 10, 4), repeating(40, 8, 5),
+             repeating(600, 50, 2), repeating(600, 51, 2), "a b\n\nc # d\na b\n a b\na b\n \n" + " ".join(fresh(30))]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    verdicts = Counter()
+    for row in repetition.filter_repetition(spark, str(tmp_path)).collect():
+        text = texts[row.doc_id] or ""
+        own, lines = WORD.findall(text), text.split("\n")
+        runs = [(a, b) for a in range(len(own)) for b in range(a) if own[a] == own[b]]
+        same = {(a, b): next((k for k in range(len(own) - a) if own[a + k] != own[b + k]), len(own) - a) for a, b in runs}
+        longest = max((n for n in same.values() if n >= 8), default=0)
+        covered = {at + k for pair, n in same.items() if n >= 8 for at in pair for k in range(n)}
+        failed = len(own) < 20 or 100 * len(covered) > 30 * len(own)
+        kept = not failed and len(covered) <= 0.2 * len(own) and longest <= 50
+        again = sum(bool(WORD.search(line)) and line in lines[:i] for i, line in enumerate(lines))
+        assert (row.n_symbols, row.n_dup_lines, row.n_repeat_words, row.longest_repeat, row.base_failed, row.kept) == (
+            sum(text.count(c) for c in "#*$%&|<>"), again, len(covered), longest, failed, kept), row.doc_id
+        verdicts[failed, kept] += 1
+    assert verdicts == {(True, False): 5, (False, False): 2, (False, True): 5}
+
+
 def test_language(docs, rows, empty):
     found = {r.doc_id: r for r in docs.select("doc_id", language.language_of(docs["text"], language.sample_texts(docs)).alias("f")).select("doc_id", "f.*").collect()}
     labelled = [(i, lang) for i, text, lang, _ in rows if lang and len(text or "") > 100]
