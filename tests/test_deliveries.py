@@ -56,6 +56,22 @@ def test_status_follows_the_last_posting(spark, tmp_tables):
                      "X3": ("C", "unanswered", None, None, 1, 0)}
 
 
+def test_status_counts_each_held_run_once(spark, tmp_tables):
+    log = [(1, 1, "held", "X1", "A 1", None, "B"), (2, 1, "held", "X1", "A 1", None, "C"), (3, 2, "held", "X1", "A 1", None, "A"),
+           (4, 2, "request", None, None, None, None), (4, 2, "request", None, None, None, None), (5, 3, "held", None, None, None, "B"),
+           (6, 3, "request", None, None, None, "A"), (7, 3, "course_update", "X9", "A 1", None, None)]
+    t = run_tables(spark, tmp_tables, [], log, [(1, 4, OK), (2, 6, OK), (3, 6, None), (4, 3, OK)])
+    status = deliveries.D.delivery_status(t.sync_log, t.sync_replies)
+    assert {tuple(r) for r in status.collect()} == {("X1", "A 1", None, "A", "held", None, None, 0, 2),
+                                                    (None, None, None, "A", "refused", "unreadable response", None, 3, 1)}
+
+
+def test_status_joins_only_what_it_shows(spark, mid_dir):
+    plan = deliveries.delivery_status(spark, mid_dir)._jdf.queryExecution().optimizedPlan().toString()
+    requests = plan[plan.index("Join LeftOuter"):].splitlines()[1]
+    assert "finallettergrade" in requests and "finaldate" not in requests and "run_id" not in requests
+
+
 def test_catching_up_plans_what_was_never_accepted(spark, mid_dir):
     accepted = {tuple(r[:3]): r.accepted_grade for r in deliveries.delivery_status(spark, mid_dir).collect()}
     sections = {tuple(r[:2]): r.csobjectid for r in courses.resolve_section_ids(spark, mid_dir).collect()}
