op12_alignment: rate documents where they are stored instead of shuffling their links

Symptom: op12_alignment shuffled 164 MB for 0.10 GB of documents, 1.6 times its input.
Evidence: 162 MB of it were the links of all documents, sent to the tasks that hold their block's totals; the totals themselves made up 1 MB.
Fix: totals go to the documents instead. Two vocabularies have a limited number of pairs of tokens that end alike (324,300 for the default ones), so the table of totals stays small however large the corpus is, and is sent to every task.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1276 -> 1198 s, shuffle 0.98 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.61 GB, longest task 97 -> 92 s, peak JVM execution memory of a task 136 -> 34 MB; at 6 GB of input CPU 10420 -> 10096 s, shuffle 9.77 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 16.37 GB, longest task 231 -> 228 s, peak JVM execution memory of a task 239 -> 34 MB; with hot keys, at 0.6 GB of input CPU 473 -> 460 s, shuffle 0.30 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.48 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 102 -> 34 MB.

@@ -7,9 +7,10 @@ ends follows from the bytes that it stands for. Byte offsets at which tokens of
 tokens into the smallest groups that stand for the same text, and link the two tokens that end there.
 
 How often two ids are linked in the whole corpus tells how well they match. Documents are worked on
-in blocks. A block lists its distinct links with their numbers; these lists are added up over the
-corpus, and the totals go back to the blocks, so links travel once for each block and not once for
-each document.
+in blocks. A block lists its distinct links with their numbers, and these lists are added up over the
+corpus. Linked tokens end with the same bytes, so the two vocabularies set a limit to how many links
+there are, however large the corpus is (about 324,000 for the default ones). All totals are therefore
+sent to every task, and documents stay where they are.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark import TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -42,7 +44,7 @@ WORDS_AT_ONCE = 500
 WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 #: A block has a row for each document and one, without ``links``, for each distinct link.
-ALIGNED = f"block long, doc_id long, {COUNTS}, links binary, place int, id_a int, id_b int, uses long"
+ALIGNED = f"doc_id long, {COUNTS}, links binary, id_a int, id_b int, uses long"
 RATED = f"doc_id long, {COUNTS}, n_best long, count_sum long"
 
 
@@ -134,13 +136,17 @@ class Aligned(NamedTuple):
 
 
 def align(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: str) -> Iterator[pa.RecordBatch]:
-    both, block = Tokenizers(byte_file, piece_file), TaskContext.get().partitionId() << 32
+    both = Tokenizers(byte_file, piece_file)
     for batch in text_slices(batches, max_bytes=BLOCK_BYTES):
-        yield from align_block(batch, both, block)
-        block += 1
+        yield from text_slices(align_block(batch, both), "links")
 
 
-def align_block(batch: pa.RecordBatch, both: Tokenizers, block: int) -> Iterator[pa.RecordBatch]:
+def joined(ids_a: np.ndarray, ids_b: np.ndarray) -> np.ndarray:
+    """Links as single numbers."""
+    return (ids_a.astype(np.int64) << 32) + ids_b
+
+
+def align_block(batch: pa.RecordBatch, both: Tokenizers) -> Iterator[pa.RecordBatch]:
     codes: dict[str, int] = {}
     texts = [array("i", [codes.setdefault(word, len(codes)) for word in WORD_END.split(text)] if text else []) for text in batch.column("text").to_pylist()]
     sizes, first, written, links, n_links = np.zeros((3, len(codes)), np.int64), np.zeros(len(codes), np.int64), [""] * len(codes), [], 0
@@ -151,7 +157,7 @@ def align_block(batch: pa.RecordBatch, both: Tokenizers, block: int) -> Iterator
         last = found.ends[:, found.groups - 1]
         sizes[:, at] = np.diff(np.concatenate([last, found.groups[None]]), axis=1, prepend=0)
         first[at] = n_links + found.groups - sizes[2, at]
-        links.append((found.ids_a[found.ends[0] - 1] << 32) + found.ids_b[found.ends[1] - 1])
+        links.append(joined(found.ids_a[found.ends[0] - 1], found.ids_b[found.ends[1] - 1]))
         n_links += len(links[-1])
         for i, groups in zip(at, found.written(), strict=True):
             written[i] = groups
@@ -166,25 +172,25 @@ def align_block(batch: pa.RecordBatch, both: Tokenizers, block: int) -> Iterator
     each = sizes[2][words]
     ends = np.append(0, np.cumsum(each))
     used = link.astype(np.int32)[np.repeat(first[words] - ends[:-1], each) + np.arange(ends[-1])]
-    edges = (4 * ends[offsets]).astype(np.int32)
+    edges = (8 * ends[offsets]).astype(np.int32)
     n, m = len(texts), len(distinct)
-    yield columns(ALIGNED, np.full(n, block), batch.column("doc_id"), *(sums(sizes[i][words], offsets) for i in (0, 1, 2, 2)), pa.array(digests, pa.string()),
-                  pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(used)]),
-                  *(pa.nulls(n, t) for t in (pa.int32(), pa.int32(), pa.int32(), pa.int64())))
-    yield columns(ALIGNED, np.full(m, block), *(pa.nulls(m, t) for t in (*[pa.int64()] * 5, pa.string(), pa.binary())), np.arange(m, dtype=np.int32),
+    yield columns(ALIGNED, batch.column("doc_id"), *(sums(sizes[i][words], offsets) for i in (0, 1, 2, 2)), pa.array(digests, pa.string()),
+                  pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(distinct[used])]),
+                  *(pa.nulls(n, t) for t in (pa.int32(), pa.int32(), pa.int64())))
+    yield columns(ALIGNED, *(pa.nulls(m, t) for t in (*[pa.int64()] * 5, pa.string(), pa.binary())),
                   (distinct >> 32).astype(np.int32), (distinct & 0xFFFFFFFF).astype(np.int32), np.bincount(used, minlength=m))
 
 
-def rate(docs: pa.Table, links: pa.Table) -> pa.Table:
-    """The documents of a block with the corpus-wide counts of their links."""
-    place = links.column("place").to_numpy()
-    total, best = np.zeros(len(place), np.int64), np.zeros(len(place), np.int64)
-    total[place], best[place] = links.column("total").to_numpy(), links.column("best").to_numpy()
-    used = docs.column("links").to_pylist()
-    offsets = np.append(0, np.cumsum([len(x) // 4 for x in used]))
-    used = np.frombuffer(b"".join(used), np.int32)
-    kept = [docs.column(part.split()[0]).combine_chunks() for part in f"doc_id long, {COUNTS}".split(", ")]
-    return pa.Table.from_batches([columns(RATED, *kept, sums(best[used], offsets), sums(total[used], offsets))])
+def rate(batches: Iterator[pa.RecordBatch], links: Broadcast[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Documents with the corpus-wide counts of their links."""
+    ids_a, ids_b, total, best = (column.to_numpy() for column in links.value.columns)
+    known = pa.array(joined(ids_a, ids_b))
+    for docs in text_slices(batches, "links", BLOCK_BYTES):
+        used = pa.array(np.frombuffer(b"".join(docs.column("links").to_pylist()), np.int64))
+        offsets = np.append(0, np.cumsum(docs.column("n_links").to_numpy()))
+        at = pc.index_in(used, value_set=known).to_numpy()
+        kept = [docs.column(part.split()[0]) for part in f"doc_id long, {COUNTS}".split(", ")]
+        yield columns(RATED, *kept, sums(best[at], offsets), sums(total[at], offsets))
 
 
 def align_texts(docs: DataFrame, byte_file: str | None = None, piece_file: str | None = None) -> tuple[DataFrame, DataFrame]:
@@ -202,12 +208,11 @@ def align_texts(docs: DataFrame, byte_file: str | None = None, piece_file: str |
     files = [given or os.path.join(os.environ["TOKENIZER_DIR"], name) for given, name in ((byte_file, BYTE_FILE), (piece_file, PIECE_FILE))]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = stored(texts.mapInArrow(lambda batches: give_back(align(batches, *files)), ALIGNED), "aligned")
-    listed = blocks.filter("links is null").select("block", "place", "id_a", "id_b", "uses")
-    totals = listed.groupBy("id_a", "id_b").agg(F.sum("uses").alias("total"))
+    totals = blocks.filter("links is null").groupBy("id_a", "id_b").agg(F.sum("uses").alias("total"))
     most = totals.groupBy("id_b").agg(F.max("total").alias("most"))
     links = stored(totals.join(most, "id_b").select("id_a", "id_b", "total", (F.col("total") == F.col("most")).cast("long").alias("best")), "links")
-    rated = (blocks.filter("links is not null").drop("place", "id_a", "id_b", "uses").groupBy("block")
-             .cogroup(listed.join(links, ["id_a", "id_b"]).select(F.col("block").alias("of_block"), "place", "total", "best").groupBy("of_block")).applyInArrow(rate, RATED))
+    sent = docs.sparkSession.sparkContext.broadcast(links.toArrow())
+    rated = blocks.filter("links is not null").drop("id_a", "id_b", "uses").mapInArrow(lambda batches: rate(batches, sent), RATED)
     return rated, links
 
 

@@ -99,6 +99,11 @@ def test_alignment_equals_the_plain_one(spark, made_up, small_dir):
     assert alignment.align_texts(made_up.limit(0))[0].count() == 0
 
 
+def test_aligned_documents_stay_where_they_are(made_up):
+    plan = alignment.align_texts(made_up)[0]._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Exchange" not in plan
+
+
 def plain_ranking(docs, queries, k):
     lower = str.maketrans(ranking.UPPER, ranking.LOWER)
 
