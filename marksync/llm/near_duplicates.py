@@ -32,11 +32,12 @@ COORDINATES = 64
 DEVIATIONS = 4.5
 LIST_BLOCK = 4096
 FAMILY_BLOCK = 1024
-#: Ids of 8 bytes that may be sent to every task, so that other documents' texts stay where they are.
+#: Ids that may be sent to every task with their families, so that other documents' texts stay where they are.
 BROADCAST_ROWS = 1_000_000
 SIGNATURES = "doc_id long, n_shingles long, set_a long, set_b long, prefix binary, sketch binary"
 PAIRS = "a long, b long"
 POSTINGS = "key long, doc_id long"
+SETS = "doc_id long, key long, blocks long, shingles binary"
 MATRIX_COLUMNS = 4096
 
 
@@ -174,20 +175,26 @@ def collide(batches: Iterator[pa.RecordBatch], min_percent: int) -> Iterator[pa.
 
 
 def shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of documents that have a text, with the family of each and its number of blocks."""
     for batch in text_slices(batches):
         hashes, offsets = shingles(batch.column("text"))
         edges = (offsets * 8).astype(np.int32)
         sets = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(hashes)])
-        yield columns("doc_id long, shingles binary", batch.column("doc_id"), sets)
+        yield columns(SETS, *map(batch.column, ("doc_id", "key", "blocks")), sets)
 
 
-def in_blocks(rows: DataFrame, block_rows: int, keep: str = "true") -> DataFrame:
-    """``rows`` (key, doc_id, ...) of keys for which ``keep`` holds, each in every ``part`` in which it
-    meets another block of its key; a key of up to ``block_rows`` has one part."""
-    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).filter(keep).select("key", F.ceil(F.col("n") / block_rows).alias("blocks"))
+def with_blocks(rows: DataFrame, block_rows: int, keep: str = "true") -> DataFrame:
+    """``rows`` (key, ...) of keys for which ``keep`` holds, with the number of ``blocks`` of their key."""
+    sizes = rows.groupBy("key").agg(F.count("*").alias("n")).filter(keep)
+    return rows.join(sizes.select("key", F.ceil(F.col("n") / block_rows).alias("blocks")), "key")
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` (key, doc_id, blocks, ...), each in every ``part`` in which its block meets another one
+    of its key; a key of one block has one part."""
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
     part = F.least("block", "other") * F.col("blocks") + F.greatest("block", "other")
-    return rows.join(sizes, "key").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", other).withColumn(
+    return rows.withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks")).withColumn("other", other).withColumn(
         "part", part).drop("blocks", "block", "other")
 
 
@@ -241,16 +248,17 @@ def near_duplicates(docs: DataFrame, min_percent: int = 85) -> DataFrame:
     several = full.groupBy("doc_id").agg(F.min("set_a").alias("low"), F.max("set_a").alias("high")).filter("low != high")
     same_id = full.join(several, "doc_id").join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
-    lists = in_blocks(postings, LIST_BLOCK, "n > 1").join(nodes.select("doc_id", "n_shingles", "sketch"), "doc_id")
+    lists = in_parts(with_blocks(postings, LIST_BLOCK, "n > 1")).join(nodes.select("doc_id", "n_shingles", "sketch"), "doc_id")
     collisions = (lists.select("key", "part", "doc_id", "n_shingles", "sketch").repartition("key", "part")
                   .sortWithinPartitions("key", "part", "n_shingles", "sketch", "doc_id"))
     families = components(collisions.mapInArrow(lambda batches: collide(batches, min_percent), PAIRS))
     families = stored(families.union(families.select("component", "component").distinct()).toDF("doc_id", "key"), "families")
 
+    # Texts learn their family before sets are made of them, so the sets are shuffled only to be compared.
+    members = with_blocks(families, FAMILY_BLOCK)
     few = families.count() <= BROADCAST_ROWS
-    texts = docs.join(F.broadcast(families.select("doc_id")) if few else families.select("doc_id"), "doc_id")
-    sets = texts.mapInArrow(shingle_sets, "doc_id long, shingles binary")
-    compared = in_blocks(families, FAMILY_BLOCK).join(sets, "doc_id").select("key", "part", "doc_id", "shingles")
+    texts = docs.join(F.broadcast(members) if few else members, "doc_id")
+    compared = in_parts(texts.mapInArrow(shingle_sets, SETS)).select("key", "part", "doc_id", "shingles")
     links = compared.repartition("key", "part").sortWithinPartitions("key", "part").mapInArrow(lambda batches: link(batches, min_percent), PAIRS)
     groups = components(links.union(same_id))
 

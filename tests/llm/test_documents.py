@@ -138,6 +138,29 @@ def test_copies_with_four_fifths_in_common_are_dropped(spark):
     assert {r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == {1, 2}
 
 
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_shingle_sets_are_shuffled_once(spark, monkeypatch, broadcast_rows):
+    """Also if a family has several blocks, and rows the same id or none. The texts are made up."""
+    own, plans, components = [f"w{i}" for i in range(80)], [], near_duplicates.components
+    rows = [(i, " ".join([*own, f"end{i}"])) for i in (*range(1, 10), 3)] + [(3, " ".join(own)), (None, " ".join(own)), (20, "other words"), (21, None)]
+
+    def watched(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return components(links)
+
+    monkeypatch.setattr(near_duplicates, "components", watched)
+    monkeypatch.setattr(near_duplicates, "FAMILY_BLOCK", 2)
+    monkeypatch.setattr(near_duplicates, "BROADCAST_ROWS", broadcast_rows)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert Counter((r.doc_id, r.component_id) for r in found) == Counter((i, 1 if i and i < 10 else i) for i, _ in rows)
+    assert plans[-1].split("MapInArrow shingle_sets")[0].count("Exchange") == 1
+
+
 def test_repeated_passages(docs, rows, empty):
     first, repeated = {}, defaultdict(set)
     for i, text, *_ in rows:
