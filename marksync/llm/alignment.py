op12_alignment: keep the links of documents in half the bytes

Symptom: after op12_alignment stopped shuffling links, an executor's memory reached 2925 MB in a full run.
Evidence: links had grown from 4 to 8 bytes each, which doubled what is stored and sent to Python for each document.
Fix: a link is one number of 4 bytes, unless the vocabularies are too large for that.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1276 -> 1198 s, shuffle 0.98 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.80 -> 1.61 GB, longest task 97 -> 92 s, peak JVM execution memory of a task 136 -> 34 MB; at 6 GB of input CPU 10420 -> 10096 s, shuffle 9.77 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.10 -> 16.37 GB, longest task 231 -> 228 s, peak JVM execution memory of a task 239 -> 34 MB; with hot keys, at 0.6 GB of input CPU 473 -> 460 s, shuffle 0.30 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.48 GB, longest task 41 -> 36 s, peak JVM execution memory of a task 102 -> 34 MB.

@@ -44,7 +44,7 @@ WORDS_AT_ONCE = 500
 WORD_END = re.compile(r"(?<=\S) (?=.)", re.DOTALL)
 COUNTS = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 #: A block has a row for each document and one, without ``links``, for each distinct link.
-ALIGNED = f"doc_id long, {COUNTS}, links binary, id_a int, id_b int, uses long"
+ALIGNED = f"doc_id long, {COUNTS}, links binary, link long, id_a int, id_b int, uses long"
 RATED = f"doc_id long, {COUNTS}, n_best long, count_sum long"
 
 
@@ -141,13 +141,11 @@ def align(batches: Iterator[pa.RecordBatch], byte_file: str, piece_file: str) ->
         yield from text_slices(align_block(batch, both), "links")
 
 
-def joined(ids_a: np.ndarray, ids_b: np.ndarray) -> np.ndarray:
-    """Links as single numbers."""
-    return (ids_a.astype(np.int64) << 32) + ids_b
-
-
 def align_block(batch: pa.RecordBatch, both: Tokenizers) -> Iterator[pa.RecordBatch]:
     codes: dict[str, int] = {}
+    n_pieces = len(both.sizes_b)
+    # A link is one number, of 4 bytes unless the vocabularies are very large.
+    number = np.dtype(np.uint32 if len(both.sizes_a) * n_pieces <= 1 << 32 else np.uint64)
     texts = [array("i", [codes.setdefault(word, len(codes)) for word in WORD_END.split(text)] if text else []) for text in batch.column("text").to_pylist()]
     sizes, first, written, links, n_links = np.zeros((3, len(codes)), np.int64), np.zeros(len(codes), np.int64), [""] * len(codes), [], 0
     for found in both.aligned(list(codes)):
@@ -157,7 +155,7 @@ def align_block(batch: pa.RecordBatch, both: Tokenizers) -> Iterator[pa.RecordBa
         last = found.ends[:, found.groups - 1]
         sizes[:, at] = np.diff(np.concatenate([last, found.groups[None]]), axis=1, prepend=0)
         first[at] = n_links + found.groups - sizes[2, at]
-        links.append(joined(found.ids_a[found.ends[0] - 1], found.ids_b[found.ends[1] - 1]))
+        links.append(found.ids_a[found.ends[0] - 1] * n_pieces + found.ids_b[found.ends[1] - 1])
         n_links += len(links[-1])
         for i, groups in zip(at, found.written(), strict=True):
             written[i] = groups
@@ -172,23 +170,23 @@ def align_block(batch: pa.RecordBatch, both: Tokenizers) -> Iterator[pa.RecordBa
     each = sizes[2][words]
     ends = np.append(0, np.cumsum(each))
     used = link.astype(np.int32)[np.repeat(first[words] - ends[:-1], each) + np.arange(ends[-1])]
-    edges = (8 * ends[offsets]).astype(np.int32)
+    edges = (number.itemsize * ends[offsets]).astype(np.int32)
     n, m = len(texts), len(distinct)
     yield columns(ALIGNED, batch.column("doc_id"), *(sums(sizes[i][words], offsets) for i in (0, 1, 2, 2)), pa.array(digests, pa.string()),
-                  pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(distinct[used])]),
-                  *(pa.nulls(n, t) for t in (pa.int32(), pa.int32(), pa.int64())))
+                  pa.Array.from_buffers(pa.binary(), n, [None, pa.py_buffer(edges), pa.py_buffer(distinct.astype(number)[used])]),
+                  *(pa.nulls(n, t) for t in (pa.int64(), pa.int32(), pa.int32(), pa.int64())))
     yield columns(ALIGNED, *(pa.nulls(m, t) for t in (*[pa.int64()] * 5, pa.string(), pa.binary())),
-                  (distinct >> 32).astype(np.int32), (distinct & 0xFFFFFFFF).astype(np.int32), np.bincount(used, minlength=m))
+                  distinct, (distinct // n_pieces).astype(np.int32), (distinct % n_pieces).astype(np.int32), np.bincount(used, minlength=m))
 
 
 def rate(batches: Iterator[pa.RecordBatch], links: Broadcast[pa.Table]) -> Iterator[pa.RecordBatch]:
     """Documents with the corpus-wide counts of their links."""
-    ids_a, ids_b, total, best = (column.to_numpy() for column in links.value.columns)
-    known = pa.array(joined(ids_a, ids_b))
+    known, total, best = (column.to_numpy() for column in links.value.columns)
     for docs in text_slices(batches, "links", BLOCK_BYTES):
-        used = pa.array(np.frombuffer(b"".join(docs.column("links").to_pylist()), np.int64))
+        used = b"".join(docs.column("links").to_pylist())
         offsets = np.append(0, np.cumsum(docs.column("n_links").to_numpy()))
-        at = pc.index_in(used, value_set=known).to_numpy()
+        number = np.uint64 if len(used) > 4 * offsets[-1] else np.uint32
+        at = pc.index_in(pa.array(np.frombuffer(used, number)), value_set=pa.array(known.astype(number))).to_numpy()
         kept = [docs.column(part.split()[0]) for part in f"doc_id long, {COUNTS}".split(", ")]
         yield columns(RATED, *kept, sums(best[at], offsets), sums(total[at], offsets))
 
@@ -208,12 +206,12 @@ def align_texts(docs: DataFrame, byte_file: str | None = None, piece_file: str |
     files = [given or os.path.join(os.environ["TOKENIZER_DIR"], name) for given, name in ((byte_file, BYTE_FILE), (piece_file, PIECE_FILE))]
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     blocks = stored(texts.mapInArrow(lambda batches: give_back(align(batches, *files)), ALIGNED), "aligned")
-    totals = blocks.filter("links is null").groupBy("id_a", "id_b").agg(F.sum("uses").alias("total"))
+    totals = blocks.filter("links is null").groupBy("link", "id_a", "id_b").agg(F.sum("uses").alias("total"))
     most = totals.groupBy("id_b").agg(F.max("total").alias("most"))
-    links = stored(totals.join(most, "id_b").select("id_a", "id_b", "total", (F.col("total") == F.col("most")).cast("long").alias("best")), "links")
-    sent = docs.sparkSession.sparkContext.broadcast(links.toArrow())
-    rated = blocks.filter("links is not null").drop("id_a", "id_b", "uses").mapInArrow(lambda batches: rate(batches, sent), RATED)
-    return rated, links
+    links = stored(totals.join(most, "id_b").select("link", "id_a", "id_b", "total", (F.col("total") == F.col("most")).cast("long").alias("best")), "links")
+    sent = docs.sparkSession.sparkContext.broadcast(links.select("link", "total", "best").toArrow())
+    rated = blocks.filter("links is not null").drop("link", "id_a", "id_b", "uses").mapInArrow(lambda batches: rate(batches, sent), RATED)
+    return rated, links.drop("link")
 
 
 def align_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
